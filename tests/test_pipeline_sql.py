@@ -1,0 +1,57 @@
+"""Jobs of the pipeline against their plain SQL, on the sf0.01 and odd tables."""
+
+import pytest
+
+from shopstar import jobs
+from shopstar.sql import pipeline as sql
+from tests.support import assert_same, data_dir
+
+CASES = [
+    ("extract_customer", sql.EXTRACT_CUSTOMER),
+    ("extract_customer_group", sql.EXTRACT_CUSTOMER_GROUP),
+    ("extract_subaccount", sql.EXTRACT_SUBACCOUNT),
+    ("extract_order", sql.EXTRACT_ORDER),
+    ("extract_order_address", sql.EXTRACT_ORDER_ADDRESS),
+    ("extract_order_item", sql.EXTRACT_ORDER_ITEM),
+    ("extract_product", sql.EXTRACT_PRODUCT),
+    ("extract_product_decimal", sql.EXTRACT_PRODUCT_DECIMAL),
+    ("extract_product_varchar", sql.EXTRACT_PRODUCT_VARCHAR),
+    ("extract_product_link", sql.EXTRACT_PRODUCT_LINK),
+    ("extract_category", sql.EXTRACT_CATEGORY),
+    ("extract_category_product", sql.EXTRACT_CATEGORY_PRODUCT),
+    ("stg_customers", sql.STG_CUSTOMERS),
+    ("stg_orders", sql.STG_ORDERS),
+    ("stg_order_items", sql.STG_ORDER_ITEMS),
+    ("stg_categories", sql.STG_CATEGORIES),
+    ("stg_product_category", sql.STG_PRODUCT_CATEGORY),
+    ("stg_products", sql.STG_PRODUCTS),
+    ("dim_customers", sql.DIM_CUSTOMERS),
+    ("dim_products", sql.DIM_PRODUCTS),
+    ("dim_categories", sql.DIM_CATEGORIES),
+    ("fact_orders", sql.FACT_ORDERS),
+    ("fact_order_items", sql.FACT_ORDER_ITEMS),
+    ("bridge_product_category", sql.BRIDGE_PRODUCT_CATEGORY),
+    ("project_rename", sql.PROJECT_RENAME),
+    ("privacy_projection", sql.PRIVACY_PROJECTION),
+    ("trim_text", sql.TRIM_TEXT),
+    ("classify_first_match", sql.CLASSIFY_FIRST_MATCH),
+    ("presence_flag", sql.PRESENCE_FLAG),
+    ("validity_flag", sql.VALIDITY_FLAG),
+    ("conform_types", sql.CONFORM_TYPES),
+    ("text_as_number", sql.TEXT_AS_NUMBER),
+    ("eav_pivot", sql.EAV_PIVOT),
+    ("attach_attributes", sql.ATTACH_ATTRIBUTES),
+    ("surrogate_key", sql.SURROGATE_KEY),
+    ("lookup_join", sql.LOOKUP_JOIN),
+    ("filtered_lookup_join", sql.FILTERED_LOOKUP_JOIN),
+    ("exists_flag", sql.EXISTS_FLAG),
+    ("resolve_parent_key", sql.RESOLVE_PARENT_KEY),
+    ("substitute_key", sql.SUBSTITUTE_KEY),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, folder, name, statement):
+    source = data_dir(folder)
+    assert_same(getattr(jobs, name)(spark, source), source, statement)
