@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shopstar.contracts import DEFAULT_ATTRIBUTES, DEFAULT_COLLATION
 from shopstar.functions import columns as fx
-from shopstar.operators import joins
+from shopstar.operators import joins, quality
 from shopstar.operators.keys import with_surrogate_key
 from shopstar.plans import extract as ex
+from shopstar.plans import model, reports, validation
 from shopstar.plans import staging as stg
 from shopstar.plans import star
 
@@ -273,3 +274,208 @@ def substitute_key(spark: SparkSession, source: str) -> DataFrame:
     """Order lines with the product id swapped for product_key."""
     items = ex.read_source(spark, source, "sales_order_item", ["item_id", "product_id"])
     return joins.substitute_key(items, dim_products(spark, source), "product_id", "magento_product_id", "product_key")
+
+
+# --- constraint checks and quarantine ---------------------------------------
+
+
+def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
+    """Keys of the twelve source tables that repeat or are NULL."""
+    return validation.primary_key_violations(validation.read_sources(spark, source)).select(
+        "table_name", "key_value", "rows"
+    )
+
+
+def check_foreign_key(spark: SparkSession, source: str) -> DataFrame:
+    """Reference values without a parent row, per declared reference."""
+    return validation.foreign_key_violations(validation.read_sources(spark, source)).select(
+        "child_table", "child_column", "value", "rows"
+    )
+
+
+def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    """NULL counts of every required raw column."""
+    return validation.not_null_violations(validation.read_sources(spark, source)).select(
+        "table_name", "column_name", "rows"
+    )
+
+
+def check_domain(spark: SparkSession, source: str) -> DataFrame:
+    """Values too long for their declared length or outside their raw type."""
+    tables = validation.read_sources(spark, source, validation.DOMAIN_TABLES)
+    return validation.domain_violations(tables).select("table_name", "column_name", "rows")
+
+
+def quarantine_raw_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Every source row breaking a raw-layer rule, with table, rule and column."""
+    return validation.quarantine(validation.read_sources(spark, source))
+
+
+# --- audits -----------------------------------------------------------------
+
+
+def audit_row_count(spark: SparkSession, source: str) -> DataFrame:
+    """Number of staged customer rows, fan-out rows included."""
+    return quality.row_count(stg_customers(spark, source))
+
+
+def audit_missing_group(spark: SparkSession, source: str) -> DataFrame:
+    """Staged customers without a group name."""
+    return quality.missing(stg_customers(spark, source), "customer_group_name")
+
+
+def audit_account_types(spark: SparkSession, source: str) -> DataFrame:
+    """Staged customer rows per account type."""
+    return quality.distribution(stg_customers(spark, source), "account_type", "customers")
+
+
+def audit_missing_shipping(spark: SparkSession, source: str) -> DataFrame:
+    """Staged orders without a shipping postcode."""
+    return quality.missing(
+        stg_orders(spark, source),
+        "shipping_postcode",
+        ["magento_order_id", "order_status", "grand_total", "total_qty_ordered"],
+    )
+
+
+def _star_model(spark: SparkSession, source: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    staged = model.build_staging(spark, ex.extract_all(spark, source))
+    return staged, model.build_star(staged)
+
+
+def fanout_report(spark: SparkSession, source: str) -> DataFrame:
+    """Source ids on more than one row of tables meant to hold one row per entity."""
+    staged, stars = _star_model(spark, source)
+    checks = [
+        ("stg_customers", staged["stg_customers"], "magento_customer_id"),
+        ("dim_customers", stars["dim_customers"], "magento_customer_id"),
+        ("stg_orders", staged["stg_orders"], "magento_order_id"),
+        ("fact_orders", stars["fact_orders"], "magento_order_id"),
+        ("stg_products", staged["stg_products"], "magento_product_id"),
+        ("dim_products", stars["dim_products"], "magento_product_id"),
+        ("fact_order_items", stars["fact_order_items"], "magento_order_item_id"),
+    ]
+    frames = [
+        quality.repeated_ids(df.select(col), col).select(F.lit(name).alias("table_name"), "source_id", "rows")
+        for name, df, col in checks
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+STAR_KEY_CHECKS = [
+    ("fact_orders", "customer_key", "dim_customers", "customer_key"),
+    ("fact_order_items", "product_key", "dim_products", "product_key"),
+    ("bridge_product_category", "product_key", "dim_products", "product_key"),
+    ("bridge_product_category", "category_key", "dim_categories", "category_key"),
+    ("dim_customers", "parent_customer_key", "dim_customers", "customer_key"),
+    ("dim_products", "parent_product_key", "dim_products", "product_key"),
+    ("dim_categories", "parent_category_key", "dim_categories", "category_key"),
+]
+
+
+def star_integrity(stars: dict[str, DataFrame]) -> DataFrame:
+    """NULL and dangling surrogate keys of the facts, bridge and dimension parents."""
+    frames = [
+        quality.key_integrity(stars[table].select(col), col, stars[dim].select(key), key).select(
+            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "null_rows", "dangling_rows"
+        )
+        for table, col, dim, key in STAR_KEY_CHECKS
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def star_integrity_check(spark: SparkSession, source: str) -> DataFrame:
+    """NULL and dangling surrogate keys over the six reporting tables."""
+    return star_integrity(_star_model(spark, source)[1])
+
+
+# --- reports ----------------------------------------------------------------
+
+
+def customer_account_ancestry(spark: SparkSession, source: str) -> DataFrame:
+    """All masters above each linked customer, with the shortest distance."""
+    return reports.customer_account_ancestry(extract_subaccount(spark, source))
+
+
+def category_ancestry(spark: SparkSession, source: str) -> DataFrame:
+    """All categories above each category, with their distance."""
+    return reports.category_ancestry(extract_category(spark, source))
+
+
+def master_account_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and subtotal per master account over all its subaccounts."""
+    return reports.master_account_rollup(
+        extract_customer(spark, source), extract_subaccount(spark, source), extract_order(spark, source)
+    )
+
+
+def monthly_orders_by_account_type(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly distinct orders, invalid orders and subtotal by buyer account type."""
+    return reports.monthly_orders_by_account_type(fact_orders(spark, source))
+
+
+def orders_by_shipping_region(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct orders, buyers and guest orders per shipping region."""
+    return reports.orders_by_shipping_region(stg_orders(spark, source))
+
+
+def product_variant_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """Child order lines rolled up to their configurable product."""
+    return reports.product_variant_rollup(ex.read_source(spark, source, "sales_order_item"))
+
+
+def category_product_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Products per category, directly and over its subtree."""
+    return reports.category_product_counts(extract_category(spark, source), extract_category_product(spark, source))
+
+
+def category_rollup_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Order lines and quantity per top-level category over its subtree."""
+    return reports.category_rollup_lines(
+        extract_category(spark, source),
+        extract_category_product(spark, source),
+        ex.read_source(spark, source, "sales_order_item", ["product_id", "qty_ordered"]),
+    )
+
+
+def coupon_usage(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and discount per coupon code, ignoring case and outer spaces."""
+    return reports.coupon_usage(extract_order(spark, source))
+
+
+def customer_order_history(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and first and last order time per buyer."""
+    return reports.customer_order_history(extract_order(spark, source))
+
+
+def cost_coverage_by_product(spark: SparkSession, source: str) -> DataFrame:
+    """Share of each product's order lines that carry cost data."""
+    return reports.cost_coverage_by_product(
+        ex.read_source(spark, source, "sales_order_item", ["product_id", "base_cost"])
+    )
+
+
+def financials_check_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct orders per status and validity check."""
+    return reports.financials_check_summary(stg_orders(spark, source))
+
+
+def approx_distinct_buyers_by_region(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct buyers per shipping region."""
+    return reports.approx_distinct_buyers_by_region(stg_orders(spark, source))
+
+
+def order_total_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median, p90 and p99 of grand totals per status."""
+    return reports.order_total_quantiles(extract_order(spark, source))
+
+
+def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
+    """Products on at least one percent of order lines, with line counts."""
+    return reports.frequent_products(ex.read_source(spark, source, "sales_order_item", ["product_id"]))

@@ -1,0 +1,140 @@
+"""Plain SQL (DuckDB dialect) of the exact reports.
+
+Hierarchies are walked with recursive CTEs bounded by a generous depth, and
+the shortest distance is the minimum over all walks.  Approximate reports
+have no statement here: their tests check the stated error bound against
+exact counts instead.
+"""
+
+from __future__ import annotations
+
+from shopstar.sql.pipeline import PRELUDE
+
+# Walks deeper than this are cut; the test data's hierarchies are far shallower.
+MAX_DEPTH = 64
+
+_HIERARCHIES = f""",
+link_edges AS (
+  SELECT DISTINCT customer_id AS node, parent_customer_id AS anc FROM raw_link WHERE customer_id <> parent_customer_id),
+link_walk(node, anc, depth) AS (
+  SELECT node, anc, 1 FROM link_edges
+  UNION
+  SELECT w.node, e.anc, w.depth + 1 FROM link_walk w JOIN link_edges e ON e.node = w.anc
+  WHERE w.depth < {MAX_DEPTH} AND e.anc <> w.node),
+link_closure AS (SELECT node AS customer_id, anc AS ancestor_id, CAST(min(depth) AS INTEGER) AS depth
+                 FROM link_walk WHERE node <> anc GROUP BY node, anc),
+cat_edges AS (
+  SELECT DISTINCT c.entity_id AS node, c.parent_id AS anc FROM raw_category c
+  WHERE c.parent_id IN (SELECT entity_id FROM raw_category) AND c.entity_id <> c.parent_id),
+cat_walk(node, anc, depth) AS (
+  SELECT node, anc, 1 FROM cat_edges
+  UNION
+  SELECT w.node, e.anc, w.depth + 1 FROM cat_walk w JOIN cat_edges e ON e.node = w.anc
+  WHERE w.depth < {MAX_DEPTH} AND e.anc <> w.node),
+cat_closure AS (SELECT node AS category_id, anc AS ancestor_id, CAST(min(depth) AS INTEGER) AS depth
+                FROM cat_walk WHERE node <> anc GROUP BY node, anc),
+cat_subtree AS (
+  SELECT category_id, ancestor_id FROM cat_closure
+  UNION SELECT entity_id, entity_id FROM raw_category)
+"""
+
+
+def _q(body: str) -> str:
+    return PRELUDE + _HIERARCHIES + body
+
+
+CUSTOMER_ACCOUNT_ANCESTRY = _q("SELECT * FROM link_closure")
+CATEGORY_ANCESTRY = _q("SELECT * FROM cat_closure")
+
+MASTER_ACCOUNT_ROLLUP = _q(
+    """, masters AS (
+  SELECT DISTINCT entity_id AS master_customer_id FROM raw_customer
+  WHERE entity_id IN (SELECT parent_customer_id FROM raw_link)),
+family AS (
+  SELECT master_customer_id, master_customer_id AS member FROM masters
+  UNION SELECT m.master_customer_id, l.customer_id FROM masters m
+        JOIN link_closure l ON l.ancestor_id = m.master_customer_id),
+fam_orders AS (
+  SELECT DISTINCT f.master_customer_id, o.entity_id, o.subtotal
+  FROM family f JOIN raw_order o ON o.customer_id = f.member)
+SELECT m.master_customer_id,
+       (SELECT count(DISTINCT member) FROM family f WHERE f.master_customer_id = m.master_customer_id) AS accounts,
+       (SELECT count(DISTINCT entity_id) FROM fam_orders x WHERE x.master_customer_id = m.master_customer_id)
+         AS orders,
+       (SELECT CAST(sum(subtotal) AS DECIMAL(22,2)) FROM fam_orders x
+         WHERE x.master_customer_id = m.master_customer_id) AS subtotal
+FROM masters m"""
+)
+
+MONTHLY_ORDERS_BY_ACCOUNT_TYPE = _q(
+    """SELECT order_month, placed_by_account_type, count(*) AS orders,
+       count(*) FILTER (WHERE invalid) AS invalid_orders, CAST(sum(subtotal) AS DECIMAL(22,2)) AS subtotal
+FROM (SELECT CAST(date_trunc('month', created_at) AS DATE) AS order_month, placed_by_account_type,
+             magento_order_id, max(subtotal) AS subtotal, bool_or(financials_check = 'Invalid') AS invalid
+      FROM fact_orders GROUP BY ALL)
+GROUP BY order_month, placed_by_account_type"""
+)
+
+ORDERS_BY_SHIPPING_REGION = _q(
+    """SELECT shipping_region, count(DISTINCT magento_order_id) AS orders,
+       count(DISTINCT magento_customer_id) AS buyers,
+       count(DISTINCT CASE WHEN magento_customer_id IS NULL THEN magento_order_id END) AS guest_orders
+FROM stg_orders GROUP BY shipping_region"""
+)
+
+PRODUCT_VARIANT_ROLLUP = _q(
+    """SELECT p.product_id AS configurable_product_id, count(*) AS child_lines,
+       count(DISTINCT c.product_id) AS variants, CAST(sum(CAST(round(c.qty_ordered, 0) AS BIGINT)) AS BIGINT) AS qty_ordered
+FROM sales_order_item c
+JOIN (SELECT item_id, max(product_id) AS product_id FROM sales_order_item GROUP BY item_id) p
+  ON c.parent_item_id = p.item_id
+WHERE p.product_id IS NOT NULL
+GROUP BY p.product_id"""
+)
+
+CATEGORY_PRODUCT_COUNTS = _q(
+    """, pairs AS (SELECT DISTINCT category_id, product_id FROM raw_catprod)
+SELECT c.entity_id AS category_id,
+       (SELECT count(*) FROM pairs p WHERE p.category_id = c.entity_id) AS direct_products,
+       (SELECT count(DISTINCT p.product_id) FROM pairs p JOIN cat_subtree s ON s.category_id = p.category_id
+         WHERE s.ancestor_id = c.entity_id) AS all_products
+FROM raw_category c"""
+)
+
+CATEGORY_ROLLUP_LINES = _q(
+    """, tops AS (SELECT entity_id FROM raw_category WHERE level = 2),
+line_tops AS (
+  SELECT DISTINCT i.rowid AS line, t.entity_id AS top_id, CAST(round(i.qty_ordered, 0) AS BIGINT) AS qty
+  FROM (SELECT row_number() OVER () AS rowid, product_id, qty_ordered FROM sales_order_item) i
+  JOIN raw_catprod m ON m.product_id = i.product_id
+  JOIN cat_subtree s ON s.category_id = m.category_id
+  JOIN tops t ON t.entity_id = s.ancestor_id)
+SELECT t.entity_id AS category_id,
+       (SELECT count(*) FROM line_tops l WHERE l.top_id = t.entity_id) AS lines,
+       (SELECT coalesce(sum(qty), 0) FROM line_tops l WHERE l.top_id = t.entity_id) AS qty_ordered
+FROM tops t"""
+)
+
+COUPON_USAGE = _q(
+    """SELECT upper(trim(coupon_code, ' ' || chr(9) || chr(10) || chr(13))) AS coupon_code, count(*) AS orders,
+       CAST(sum(discount_amount) AS DECIMAL(22,2)) AS discount
+FROM raw_order
+WHERE coupon_code IS NOT NULL AND length(trim(coupon_code, ' ' || chr(9) || chr(10) || chr(13))) > 0
+GROUP BY 1"""
+)
+
+CUSTOMER_ORDER_HISTORY = _q(
+    """SELECT customer_id, count(*) AS orders, min(created_at) AS first_order_at, max(created_at) AS last_order_at
+FROM raw_order WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+)
+
+COST_COVERAGE_BY_PRODUCT = _q(
+    """SELECT product_id, count(*) AS lines, count(base_cost) AS lines_with_cost,
+       count(base_cost) / count(*) AS coverage
+FROM sales_order_item WHERE product_id IS NOT NULL GROUP BY product_id"""
+)
+
+FINANCIALS_CHECK_SUMMARY = _q(
+    """SELECT order_status, financials_check, count(DISTINCT magento_order_id) AS orders
+FROM stg_orders GROUP BY order_status, financials_check"""
+)
