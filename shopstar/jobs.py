@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.contracts import DEFAULT_ATTRIBUTES, DEFAULT_COLLATION
+from shopstar.contracts import DEFAULT_ATTRIBUTES, DEFAULT_COLLATION, RAW_TABLES
 from shopstar.functions import columns as fx
 from shopstar.operators import joins, quality
 from shopstar.operators.keys import with_surrogate_key
 from shopstar.plans import extract as ex
-from shopstar.plans import model, reports, validation
+from shopstar.plans import model, refresh, reports, validation
 from shopstar.plans import staging as stg
 from shopstar.plans import star
+from shopstar.session import new_run_dir
+from shopstar.sources import sinks
 
 
 # --- raw copies -------------------------------------------------------------
@@ -479,3 +481,61 @@ def order_total_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     """Products on at least one percent of order lines, with line counts."""
     return reports.frequent_products(ex.read_source(spark, source, "sales_order_item", ["product_id"]))
+
+
+# --- sources, sinks and refreshes -------------------------------------------
+
+
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """Full read-only scan of chosen order-line columns, source types kept."""
+    return refresh.read_source_table(spark, source, "sales_order_item", ["item_id", "order_id", "product_id", "qty_ordered"])
+
+
+def materialize(spark: SparkSession, source: str) -> DataFrame:
+    """Staged order lines stored as a table in a fresh namespace and read back."""
+    target = new_run_dir(spark, "materialize")
+    return sinks.materialize(stg_order_items(spark, source), target, "stg_order_items")
+
+
+def typed_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Order headers loaded into their raw schema with comments, violations reported."""
+    target = new_run_dir(spark, "snapshot")
+    orders = validation.read_sources(spark, source, ["sales_order"])["sales_order"]
+    parents = {"customer_entity": ex.read_source(spark, source, "customer_entity", ["entity_id"])}
+    stored, _ = refresh.snapshot(orders, RAW_TABLES["sales_order"], target, on_violation="report", parents=parents)
+    return stored
+
+
+def refresh_raw(spark: SparkSession, source: str) -> DataFrame:
+    """All twelve raw tables refreshed into a fresh namespace, violations reported."""
+    return refresh.refresh_raw(spark, source, new_run_dir(spark, "raw"), on_violation="report")
+
+
+def refresh_star(spark: SparkSession, source: str) -> DataFrame:
+    """Staging and star rebuilt from a fresh raw copy; rows per written table."""
+    raw = new_run_dir(spark, "raw")
+    refresh.refresh_raw(spark, source, raw, on_violation="report")
+    return refresh.refresh_star(spark, raw, new_run_dir(spark, "star"))
+
+
+def publish_star(spark: SparkSession, source: str) -> DataFrame:
+    """The six reporting tables published together to a fresh sink."""
+    staged = model.build_staging(spark, ex.extract_all(spark, source))
+    stars = model.build_star(staged)
+    return refresh.publish_star(stars, new_run_dir(spark, "sink"))
+
+
+def refresh_all(spark: SparkSession, source: str) -> DataFrame:
+    """End-to-end refresh into fresh folders: raw, staging and star, then publication."""
+    base = new_run_dir(spark, "refresh")
+    return refresh.refresh_all(
+        spark, source, f"{base}/raw", f"{base}/star", f"{base}/sink", on_violation="report"
+    )
+
+
+def audit_star_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Census of the six reporting tables after publishing them to a fresh sink."""
+    sink = new_run_dir(spark, "sink")
+    staged = model.build_staging(spark, ex.extract_all(spark, source))
+    refresh.publish_star(model.build_star(staged), sink)
+    return refresh.star_census(spark, sink)

@@ -1,0 +1,21 @@
+"""Plain SQL (DuckDB dialect) of the row counts that refresh and publish jobs report."""
+
+from __future__ import annotations
+
+from shopstar.contracts import RAW_TABLES
+from shopstar.plans.model import STAGING_TABLES, STAR_TABLES
+from shopstar.sql.pipeline import PRELUDE
+
+REFRESH_RAW = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
+
+_STAGED = ", stg_customer_address AS (SELECT CAST(NULL AS BIGINT) AS magento_address_id WHERE false)\n"
+REFRESH_STAR = PRELUDE + _STAGED + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in STAGING_TABLES + STAR_TABLES
+)
+PUBLISH_STAR = PRELUDE + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in STAR_TABLES
+)
+REFRESH_ALL = PRELUDE + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(*) > 0 AS ok FROM {t}" for t in STAR_TABLES
+)
+AUDIT_STAR_TABLES = REFRESH_ALL
