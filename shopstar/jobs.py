@@ -190,8 +190,8 @@ def classify_first_match(spark: SparkSession, source: str) -> DataFrame:
     """Account type per distinct customer: Subaccount, Master, else Standalone."""
     customers = extract_customer(spark, source).select("entity_id").distinct()
     links = extract_subaccount(spark, source)
-    sub = joins.flag_exists(customers, links, "entity_id", "customer_id", "__sub", split_nulls=False)
-    both = joins.flag_exists(sub, links, "entity_id", "parent_customer_id", "__master", split_nulls=False)
+    sub = joins.flag_exists(customers, links, "entity_id", "customer_id", "__sub", spread_nulls=False)
+    both = joins.flag_exists(sub, links, "entity_id", "parent_customer_id", "__master", spread_nulls=False)
     kind = fx.classify([(F.col("__sub"), "Subaccount"), (F.col("__master"), "Master")], "Standalone")
     return both.select(F.col("entity_id").alias("magento_customer_id"), kind.alias("account_type"))
 

@@ -1,10 +1,12 @@
 """Join operators of the pipeline.
 
-All are equi-joins in which NULL keys never match.  Rows whose key is NULL
-are routed around the join instead of through it: a shuffle would send every
-NULL key to the same partition (guest orders, lines without product,
-customers without master), so these rows take the unmatched result directly
-and are unioned back.
+All are equi-joins in which NULL keys never match.  A plain shuffle join
+would send every NULL key to the same partition (guest orders, lines without
+product, customers without master), so for nullable keys the join key is
+``coalesce(key, hash of the row)``: NULL-key rows spread over all partitions
+by their hash, and the extra join condition ``key IS NOT NULL`` keeps them
+from matching anything.  The left side is still scanned once and shuffled
+once.
 """
 
 from __future__ import annotations
@@ -28,8 +30,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _null_typed(field: T.StructField) -> Column:
-    return F.lit(None).cast(field.dataType).alias(field.name)
+def spread_key(df: DataFrame, key: str) -> Column:
+    """Join key of ``df``: the key itself, or a hash of the row where the key is NULL."""
+    data_type = df.schema[key].dataType
+    salt = F.xxhash64(*[F.col(c) for c in df.columns])
+    if not isinstance(data_type, T.LongType):
+        salt = salt.cast(data_type)
+    return F.coalesce(F.col(key), salt)
+
+
+def _condition(df: DataFrame, key: str, right_key: Column, spread_nulls: bool) -> Column:
+    if not spread_nulls:
+        return df[key] == right_key
+    return (spread_key(df, key) == right_key) & df[key].isNotNull()
 
 
 def lookup(
@@ -39,32 +52,25 @@ def lookup(
     right_key: str,
     columns: Sequence[str] | None = None,
     where: Column | None = None,
-    split_nulls: bool = True,
+    spread_nulls: bool = True,
 ) -> DataFrame:
     """Left join adding ``columns`` of ``other``; unmatched rows keep NULLs.
 
     Repeated matches multiply rows.  ``where`` limits the right side before
-    the join, never after, so unmatched left rows survive it.  With
-    ``split_nulls`` rows with a NULL key bypass the join; turn it off for
-    keys that are required, which keeps the join's output partitioning for
-    a following join on the same key.
+    the join, never after, so unmatched left rows survive it.  Turn
+    ``spread_nulls`` off for keys that are required: the plain key keeps the
+    join's output partitioning for a following join on the same key.
     """
     right = other if where is None else other.where(where)
     cols = list(columns) if columns is not None else [c for c in right.columns if c != right_key]
     rk = "__lookup_key"
     right = right.select(F.col(right_key).alias(rk), *[F.col(c) for c in cols])
-    extra = [f for f in right.schema.fields if f.name != rk]
-
-    if not split_nulls:
-        return df.join(right, df[left_key] == right[rk], "left").drop(rk)
-    keyed = df.where(F.col(left_key).isNotNull())
-    matched = keyed.join(right, keyed[left_key] == right[rk], "left").drop(rk)
-    unkeyed = df.where(F.col(left_key).isNull()).select("*", *[_null_typed(f) for f in extra])
-    return matched.unionByName(unkeyed)
+    cond = _condition(df, left_key, right[rk], spread_nulls)
+    return df.join(right, cond, "left").drop(rk)
 
 
 def flag_exists(
-    df: DataFrame, other: DataFrame, left_key: str, right_key: str, name: str, split_nulls: bool = True
+    df: DataFrame, other: DataFrame, left_key: str, right_key: str, name: str, spread_nulls: bool = True
 ) -> DataFrame:
     """Add boolean ``name``: does some row of ``other`` carry this key?
 
@@ -76,15 +82,9 @@ def flag_exists(
         .groupBy(F.col(right_key).alias("__exists_key"))
         .agg(F.lit(True).alias("__hit"))
     )
+    cond = _condition(df, left_key, keys["__exists_key"], spread_nulls)
     flag = F.coalesce(F.col("__hit"), F.lit(False)).alias(name)
-    if not split_nulls:
-        return df.join(keys, df[left_key] == keys["__exists_key"], "left").select(*[df[c] for c in df.columns], flag)
-    keyed = df.where(F.col(left_key).isNotNull())
-    hit = keyed.join(keys, keyed[left_key] == keys["__exists_key"], "left").select(
-        *[keyed[c] for c in df.columns], flag
-    )
-    miss = df.where(F.col(left_key).isNull()).withColumn(name, F.lit(False))
-    return hit.unionByName(miss)
+    return df.join(keys, cond, "left").select(*[df[c] for c in df.columns], flag)
 
 
 def substitute_key(

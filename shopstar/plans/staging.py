@@ -55,9 +55,9 @@ def account_types(customers: DataFrame, links: DataFrame) -> DataFrame:
         "entity_id",
         "customer_id",
         ["parent_customer_id"],
-        split_nulls=False,
+        spread_nulls=False,
     )
-    flagged = flag_exists(linked, links, "entity_id", "parent_customer_id", "__is_master", split_nulls=False)
+    flagged = flag_exists(linked, links, "entity_id", "parent_customer_id", "__is_master", spread_nulls=False)
     kind = classify(
         [(F.col("parent_customer_id").isNotNull(), "Subaccount"), (F.col("__is_master"), "Master")],
         "Standalone",
@@ -114,7 +114,7 @@ def with_shipping_address(orders: DataFrame, addresses: DataFrame, collation: st
         "entity_id",
         "parent_id",
         ["shipping_address_row_id", "shipping_region", "shipping_city", "shipping_postcode"],
-        split_nulls=False,
+        spread_nulls=False,
     )
 
 
@@ -210,7 +210,7 @@ def stg_categories(
     names = pivot_attributes(
         category_text, "entity_id", {"category_name": attributes.category_name}, text=True, text_collation=collation
     )
-    return lookup(base, names, "magento_category_id", "entity_id", ["category_name"], split_nulls=False)
+    return lookup(base, names, "magento_category_id", "entity_id", ["category_name"], spread_nulls=False)
 
 
 def stg_product_category(memberships: DataFrame) -> DataFrame:
@@ -245,12 +245,12 @@ def product_attributes(
         text_collation=collation,
     )
     numbers = pivot_attributes(decimal_values, "entity_id", attributes.product_numeric())
-    out = lookup(products, names, "entity_id", "entity_id", ["product_name"], split_nulls=False)
-    out = lookup(out, numbers, "entity_id", "entity_id", list(attributes.product_numeric()), split_nulls=False)
+    out = lookup(products, names, "entity_id", "entity_id", ["product_name"], spread_nulls=False)
+    out = lookup(out, numbers, "entity_id", "entity_id", list(attributes.product_numeric()), spread_nulls=False)
     if int_values is None:
         return out.withColumn("supplier_id", F.lit(None).cast(T.IntegerType()))
     suppliers = pivot_attributes(int_values, "entity_id", {"supplier_id": attributes.supplier})
-    return lookup(out, suppliers, "entity_id", "entity_id", ["supplier_id"], split_nulls=False)
+    return lookup(out, suppliers, "entity_id", "entity_id", ["supplier_id"], spread_nulls=False)
 
 
 def stg_products(
@@ -265,7 +265,7 @@ def stg_products(
     """One row per product and distinct configurable parent; identical links collapse."""
     flat = product_attributes(products, text_values, decimal_values, int_values, attributes, collation)
     parents = links.select("product_id", "parent_id").distinct()
-    linked = lookup(flat, parents, "entity_id", "product_id", ["parent_id"], split_nulls=False)
+    linked = lookup(flat, parents, "entity_id", "product_id", ["parent_id"], spread_nulls=False)
     return linked.select(
         F.col("entity_id").alias("magento_product_id"),
         "sku",
