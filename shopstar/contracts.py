@@ -301,6 +301,94 @@ RAW_TABLES: dict[str, TableContract] = {
 }
 
 
+CUSTOMER_ADDRESS = TableContract(
+    "customer_address_entity",
+    (
+        _id("entity_id", "Saved address id", required=True),
+        _id("parent_id", "Customer", required=True),
+        _text("region", comment="Region name"),
+        _text("city", comment="City"),
+        _text("postcode", 10, "Postcode as text"),
+        _stamp("created_at", "Creation time, whole seconds"),
+        _stamp("updated_at", "Last change, whole seconds"),
+    ),
+    (Reference("parent_id", "customer_entity", "entity_id"),),
+    description="Addresses saved to customer profiles, without names, streets or phones",
+)
+
+ATTRIBUTE = TableContract(
+    "eav_attribute",
+    (
+        Column("attribute_id", INT, INT, required=True, comment="Attribute id"),
+        Column("entity_type_id", INT, INT, required=True, comment="Entity type the attribute belongs to"),
+        _text("attribute_code", comment="Attribute code"),
+        _text("frontend_label", comment="Label shown in the shop"),
+    ),
+    description="Attribute definitions",
+)
+
+ATTRIBUTE_OPTION = TableContract(
+    "eav_attribute_option",
+    (
+        _id("option_id", "Option id", required=True),
+        Column("attribute_id", INT, INT, required=True, comment="Attribute of the option"),
+        Column("sort_order", INT, INT, comment="Sort order"),
+    ),
+    (Reference("attribute_id", "eav_attribute", "attribute_id"),),
+    description="Dropdown options of select attributes",
+)
+
+OPTION_LABEL = TableContract(
+    "eav_attribute_option_value",
+    (
+        _id("value_id", "Label row id", required=True),
+        _id("option_id", "Option", required=True),
+        Column("store_id", INT, INT, required=True, comment="Store; 0 is the default store"),
+        _text("value", comment="Label"),
+    ),
+    (Reference("option_id", "eav_attribute_option", "option_id"),),
+    description="Option labels per store",
+)
+
+PRODUCT_INT = TableContract(
+    "catalog_product_entity_int",
+    (
+        _id("value_id", "Value row id", required=True),
+        Column("attribute_id", INT, INT, required=True, comment="Attribute id"),
+        _id("entity_id", "Product id", required=True),
+        Column("value", INT, INT, comment="Integer value, e.g. a dropdown option id"),
+    ),
+    (
+        Reference("entity_id", "catalog_product_entity", "entity_id"),
+        Reference("attribute_id", "eav_attribute", "attribute_id"),
+    ),
+    description="Integer product attribute values",
+)
+
+CATEGORY_VARCHAR = TableContract(
+    "catalog_category_entity_varchar",
+    (
+        _id("value_id", "Value row id", required=True),
+        _id("entity_id", "Category id", required=True),
+        Column("attribute_id", INT, INT, required=True, comment="Attribute id"),
+        _text("value", comment="Text value"),
+    ),
+    (
+        Reference("entity_id", "catalog_category_entity", "entity_id"),
+        Reference("attribute_id", "eav_attribute", "attribute_id"),
+    ),
+    description="Text category attribute values",
+)
+
+# Tables that a shop may or may not expose; each is copied and used when present.
+OPTIONAL_TABLES: dict[str, TableContract] = {
+    c.name: c
+    for c in (CUSTOMER_ADDRESS, ATTRIBUTE, ATTRIBUTE_OPTION, OPTION_LABEL, PRODUCT_INT, CATEGORY_VARCHAR)
+}
+
+ALL_TABLES: dict[str, TableContract] = {**RAW_TABLES, **OPTIONAL_TABLES}
+
+
 @dataclass(frozen=True)
 class AttributeIds:
     """Attribute ids of one shop installation, used when flattening EAV rows."""

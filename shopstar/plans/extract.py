@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstar.contracts import RAW_TABLES, Column, TableContract
+from shopstar.contracts import ALL_TABLES, OPTIONAL_TABLES, RAW_TABLES, Column, TableContract
 from shopstar.functions.columns import decimal_text, to_money, to_whole, whole_second
-from shopstar.sources.readers import read_source
+from shopstar.sources.readers import read_source, source_has
 
 
 def convert(col: Column) -> SparkColumn:
@@ -59,15 +59,20 @@ def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 def read_extracted_columns(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan of the columns the raw table copies, with their source types."""
-    contract = RAW_TABLES[table]
+    contract = ALL_TABLES[table]
     return read_source(spark, source, table, [c.name for c in contract.raw_columns])
 
 
 def extract(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Raw copy of one source table: its contract's columns and types."""
-    return conform(read_extracted_columns(spark, source, table), RAW_TABLES[table])
+    return conform(read_extracted_columns(spark, source, table), ALL_TABLES[table])
+
+
+def present_tables(spark: SparkSession, source: str) -> list[str]:
+    """The twelve core tables, then each optional table the source holds."""
+    return list(RAW_TABLES) + [t for t in OPTIONAL_TABLES if source_has(spark, source, t)]
 
 
 def extract_all(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """Raw copies of all twelve source tables, as lazy DataFrames."""
-    return {name: extract(spark, source, name) for name in RAW_TABLES}
+    """Raw copies of the core source tables and of the optional ones present, as lazy DataFrames."""
+    return {name: extract(spark, source, name) for name in present_tables(spark, source)}

@@ -19,11 +19,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.contracts import DEFAULT_ATTRIBUTES, DEFAULT_COLLATION, RAW_TABLES, AttributeIds, TableContract
+from shopstar.contracts import (
+    ALL_TABLES,
+    DEFAULT_ATTRIBUTES,
+    DEFAULT_COLLATION,
+    OPTIONAL_TABLES,
+    RAW_TABLES,
+    AttributeIds,
+    TableContract,
+)
 from shopstar.plans import model, validation
-from shopstar.plans.extract import conform
+from shopstar.plans.extract import conform, present_tables
 from shopstar.sources import sinks
-from shopstar.sources.readers import read_source
+from shopstar.sources.readers import read_source, source_has
 
 VIOLATIONS_TABLE = "raw_violations"
 ON_VIOLATION = ("fail", "report")
@@ -84,29 +92,33 @@ def refresh_raw(
     prefix: str = "",
     on_violation: str = "fail",
 ) -> DataFrame:
-    """Copy the twelve source tables into typed raw tables; (table_name, rows).
-
-    Validation of keys, references, required columns and domains comes
-    first.  Under 'report' the violation rows are written as
-    ``<prefix>raw_violations`` beside the raw tables.
+    """Copy the source tables into typed raw tables; (table_name, rows).
+
+    The twelve core tables are always copied; saved addresses, the attribute
+    dictionary, options, option labels, integer product values and category
+    text values are copied when the source holds them.  Validation of keys,
+    references, required columns and domains comes first.  Under 'report'
+    the violation rows are written as ``<prefix>raw_violations`` beside the
+    raw tables.
     """
     _check_mode(on_violation)
-    tables = validation.read_sources(spark, source)
+    tables = validation.read_sources(spark, source, present_tables(spark, source))
     violations = validation.quarantine(tables)
     if on_violation == "fail":
         _fail_if_any(violations)
     else:
         sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
     counts = []
-    for name, contract in RAW_TABLES.items():
-        stored = sinks.materialize(conform(tables[name], contract), target, prefix + name)
+    for name in tables:
+        stored = sinks.materialize(conform(tables[name], ALL_TABLES[name]), target, prefix + name)
         counts.append((prefix + name, stored.count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def read_raw(spark: SparkSession, raw: str, prefix: str = "") -> dict[str, DataFrame]:
-    """The raw tables written by ``refresh_raw``, by source name."""
-    return {name: sinks.read_table(spark, raw, prefix + name) for name in RAW_TABLES}
+    """The raw tables written by ``refresh_raw``, by source name (optional ones when present)."""
+    names = list(RAW_TABLES) + [t for t in OPTIONAL_TABLES if source_has(spark, raw, prefix + t)]
+    return {name: sinks.read_table(spark, raw, prefix + name) for name in names}
 
 
 def build_and_store(

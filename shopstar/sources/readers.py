@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstar.contracts import RAW_TABLES
+from shopstar.contracts import ALL_TABLES
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +36,21 @@ def table_path(spark: SparkSession, source: str, table: str) -> str:
     return single if _path_exists(spark, single) else f"{base}/{table}"
 
 
+def source_has(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether ``source`` holds ``table``; JDBC sources are asked by a read attempt."""
+    if source.startswith("catalog:"):
+        namespace = source[len("catalog:") :]
+        return spark.catalog.tableExists(f"{namespace}.{table}" if namespace else table)
+    if source.startswith("jdbc:"):
+        try:
+            spark.read.format("jdbc").option("url", source).option("query", f"SELECT 1 FROM {table} WHERE 1 = 0").load()
+            return True
+        except Exception:
+            return False
+    base = source.rstrip("/")
+    return _path_exists(spark, f"{base}/{table}.parquet") or _path_exists(spark, f"{base}/{table}")
+
+
 def read_source(
     spark: SparkSession,
     source: str,
@@ -50,8 +65,8 @@ def read_source(
     are read.  ``columns`` picks and orders the output.  No row is filtered,
     converted or de-duplicated.
     """
-    if schema is None and table in RAW_TABLES:
-        schema = RAW_TABLES[table].source_schema()
+    if schema is None and table in ALL_TABLES:
+        schema = ALL_TABLES[table].source_schema()
     if schema is not None and columns is not None:
         by_name = {f.name: f for f in schema.fields}
         schema = T.StructType([by_name[c] for c in columns])

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.contracts import RAW_TABLES
+from shopstar.contracts import ALL_TABLES
 from shopstar.plans.extract import conform
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -15,14 +15,14 @@ T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 def source(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """A source table with its declared source schema; missing values are NULL."""
-    schema = RAW_TABLES[table].source_schema()
+    schema = ALL_TABLES[table].source_schema()
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
 
 
 def raw(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """The raw copy of a source table built from ``rows``."""
-    return conform(source(spark, table, rows), RAW_TABLES[table])
+    return conform(source(spark, table, rows), ALL_TABLES[table])
 
 
 def money(v: str | None) -> Decimal | None:

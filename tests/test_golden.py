@@ -114,3 +114,35 @@ def test_fan_out_counts(spark):
     assert rows(dim.where(F.col("magento_customer_id") == 20), "customer_key") == [(2,), (3,)]
     assert rows(dim.where(F.col("magento_customer_id") == 30), "parent_customer_key") == [(2,)]
     assert rows(dim.where(F.col("magento_customer_id") == 50), "account_type") == [("Master",)]
+
+
+def test_optional_tables_fill_supplier_names_and_addresses(spark):
+    from tests.builders import raw as raw_table
+
+    tables = shop(spark)
+    tables["catalog_product_entity_int"] = raw_table(
+        spark,
+        "catalog_product_entity_int",
+        [
+            {"value_id": 1, "attribute_id": 174, "entity_id": 7, "value": 3},
+            {"value_id": 2, "attribute_id": 96, "entity_id": 9, "value": 1},
+        ],
+    )
+    tables["catalog_category_entity_varchar"] = raw_table(
+        spark,
+        "catalog_category_entity_varchar",
+        [
+            {"value_id": 1, "entity_id": 1, "attribute_id": 42, "value": "Root"},
+            {"value_id": 2, "entity_id": 4, "attribute_id": 42, "value": "apple"},
+            {"value_id": 3, "entity_id": 4, "attribute_id": 42, "value": "Zebra"},
+        ],
+    )
+    tables["customer_address_entity"] = raw_table(
+        spark,
+        "customer_address_entity",
+        [{"entity_id": 1, "parent_id": 10, "region": "North", "city": "Kin", "postcode": "0042"}],
+    )
+    staged = model.build_staging(spark, tables)
+    assert rows(staged["stg_products"], "magento_product_id", "supplier_id") == [(5, None), (7, 3), (9, None)]
+    assert rows(staged["stg_categories"], "magento_category_id", "category_name") == [(1, "Root"), (4, "Zebra"), (6, None)]
+    assert rows(staged["stg_customer_address"], "magento_address_id", "magento_customer_id", "postcode") == [(1, 10, "0042")]
