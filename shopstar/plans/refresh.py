@@ -30,6 +30,7 @@ from shopstar.contracts import (
 )
 from shopstar.plans import model, validation
 from shopstar.plans.extract import conform, present_tables
+from shopstar.session import new_run_dir
 from shopstar.sources import sinks
 from shopstar.sources.readers import read_source, source_has
 
@@ -91,6 +92,7 @@ def refresh_raw(
     target: str,
     prefix: str = "",
     on_violation: str = "fail",
+    land: bool | None = None,
 ) -> DataFrame:
     """Copy the source tables into typed raw tables; (table_name, rows).
 
@@ -100,9 +102,17 @@ def refresh_raw(
     references, required columns and domains comes first.  Under 'report'
     the violation rows are written as ``<prefix>raw_violations`` beside the
     raw tables.
+
+    With ``land`` (the default for JDBC sources) each source table is read
+    once into a landing copy under the shared folder, and validation and
+    conversion both read that copy, so they see the same moment of a live
+    database.
     """
     _check_mode(on_violation)
     tables = validation.read_sources(spark, source, present_tables(spark, source))
+    if land if land is not None else source.startswith("jdbc:"):
+        landing = new_run_dir(spark, "landing")
+        tables = {name: sinks.materialize(df, landing, name) for name, df in tables.items()}
     violations = validation.quarantine(tables)
     if on_violation == "fail":
         _fail_if_any(violations)

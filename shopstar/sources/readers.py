@@ -58,12 +58,15 @@ def read_source(
     columns: Sequence[str] | None = None,
     schema: T.StructType | None = None,
     jdbc_options: Mapping[str, str] | None = None,
+    jdbc_partitions: int | None = None,
 ) -> DataFrame:
     """Full scan of the chosen columns of one source table.
 
     ``schema`` declares the source types; when it is given only its fields
     are read.  ``columns`` picks and orders the output.  No row is filtered,
-    converted or de-duplicated.
+    converted or de-duplicated.  A JDBC read with ``jdbc_partitions`` is
+    split into that many ranges of the table's key, whose bounds the
+    database computes.
     """
     if schema is None and table in ALL_TABLES:
         schema = ALL_TABLES[table].source_schema()
@@ -72,7 +75,12 @@ def read_source(
         schema = T.StructType([by_name[c] for c in columns])
 
     if source.startswith("jdbc:"):
-        options = dict(jdbc_options or {})
+        options = {"preferTimestampNTZ": "true", **dict(jdbc_options or {})}
+        key = ALL_TABLES[table].key if table in ALL_TABLES else None
+        if jdbc_partitions and key and "partitionColumn" not in options:
+            lower, upper = jdbc_key_bounds(spark, source, table, key, options)
+            if lower is not None:
+                options.update(jdbc_range_options(key, lower, upper, jdbc_partitions))
         reader = spark.read.format("jdbc").option("url", source).option("dbtable", table)
         for k, v in options.items():
             reader = reader.option(k, v)
@@ -95,6 +103,17 @@ def read_source(
     return df
 
 
+def jdbc_key_bounds(
+    spark: SparkSession, url: str, table: str, key: str, options: Mapping[str, str] | None = None
+) -> tuple[int | None, int | None]:
+    """Smallest and largest key of a JDBC table; the aggregate runs in the database."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("pushDownAggregate", "true")
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    row = reader.load().agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    return (None, None) if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+
+
 def jdbc_range_options(key: str, lower: int, upper: int, partitions: int) -> dict[str, str]:
     """Options for a JDBC read split into ``partitions`` ranges of ``key``."""
     return {
