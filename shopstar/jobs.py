@@ -446,6 +446,11 @@ def category_rollup_lines(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def stale_children_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Categories whose stored child count differs from the descendants counted through parents."""
+    return reports.stale_children_counts(extract_category(spark, source))
+
+
 def coupon_usage(spark: SparkSession, source: str) -> DataFrame:
     """Orders and discount per coupon code, ignoring case and outer spaces."""
     return reports.coupon_usage(extract_order(spark, source))

@@ -133,6 +133,24 @@ def category_rollup_lines(categories: DataFrame, memberships: DataFrame, lines:
     )
 
 
+def stale_children_counts(categories: DataFrame) -> DataFrame:
+    """Categories whose stored children_count differs from their descendants through parent_id.
+
+    ``descendants`` counts the categories below each category at any depth;
+    a NULL stored count always differs.
+    """
+    below = category_ancestry(categories).groupBy(F.col("ancestor_id").alias("category_id")).agg(
+        F.count(F.lit(1)).alias("descendants")
+    )
+    out = categories.select(F.col("entity_id").alias("category_id"), "children_count").join(
+        below, "category_id", "left"
+    )
+    counted = F.coalesce(F.col("descendants"), F.lit(0)).cast(T.LongType())
+    return out.select("category_id", "children_count", counted.alias("descendants")).where(
+        ~F.col("children_count").cast(T.LongType()).eqNullSafe(F.col("descendants"))
+    )
+
+
 # --- order and line reports ---------------------------------------------
 
 

@@ -138,3 +138,11 @@ FINANCIALS_CHECK_SUMMARY = _q(
     """SELECT order_status, financials_check, count(DISTINCT magento_order_id) AS orders
 FROM stg_orders GROUP BY order_status, financials_check"""
 )
+
+STALE_CHILDREN_COUNTS = _q(
+    """SELECT c.entity_id AS category_id, c.children_count,
+       (SELECT count(*) FROM cat_closure x WHERE x.ancestor_id = c.entity_id) AS descendants
+FROM raw_category c
+WHERE c.children_count IS DISTINCT FROM
+      (SELECT count(*) FROM cat_closure x WHERE x.ancestor_id = c.entity_id)"""
+)

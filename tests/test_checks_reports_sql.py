@@ -26,6 +26,7 @@ CASES = [
     ("product_variant_rollup", reports.PRODUCT_VARIANT_ROLLUP),
     ("category_product_counts", reports.CATEGORY_PRODUCT_COUNTS),
     ("category_rollup_lines", reports.CATEGORY_ROLLUP_LINES),
+    ("stale_children_counts", reports.STALE_CHILDREN_COUNTS),
     ("coupon_usage", reports.COUPON_USAGE),
     ("customer_order_history", reports.CUSTOMER_ORDER_HISTORY),
     ("cost_coverage_by_product", reports.COST_COVERAGE_BY_PRODUCT),
