@@ -118,10 +118,11 @@ def refresh_raw(
         _fail_if_any(violations)
     else:
         sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
-    counts = []
-    for name in tables:
+    def copy(name: str) -> tuple[str, int]:
         stored = sinks.materialize(conform(tables[name], ALL_TABLES[name]), target, prefix + name)
-        counts.append((prefix + name, stored.count()))
+        return prefix + name, stored.count()
+
+    counts = sinks.run_concurrently(copy, list(tables))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

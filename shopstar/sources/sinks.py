@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,24 @@ from pyspark.sql import types as T
 from shopstar.sources.readers import _path_exists
 
 
+# Independent tables written at the same time: each write is its own Spark
+# job, so small tables do not leave executors idle between jobs.
+CONCURRENT_WRITES = 4
+
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
+
+
+def run_concurrently(
+    work: Callable[[_Item], _Result], items: Sequence[_Item], workers: int = CONCURRENT_WRITES
+) -> list[_Result]:
+    """``work`` applied to every item as concurrent Spark jobs; results in item order."""
+    if workers <= 1 or len(items) <= 1:
+        return [work(i) for i in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(work, items))
+
+
 def _is_catalog(target: str) -> bool:
     return target.startswith("catalog:")
 
