@@ -116,13 +116,17 @@ def refresh_raw(
     violations = validation.quarantine(tables)
     if on_violation == "fail":
         _fail_if_any(violations)
-    else:
-        sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
-    def copy(name: str) -> tuple[str, int]:
+
+    def copy(name: str) -> tuple[str, int] | None:
+        if name == VIOLATIONS_TABLE:
+            sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
+            return None
         stored = sinks.materialize(conform(tables[name], ALL_TABLES[name]), target, prefix + name)
         return prefix + name, stored.count()
 
-    counts = sinks.run_concurrently(copy, list(tables))
+    # Under 'report' the violation list is written alongside the tables.
+    work = list(tables) + ([VIOLATIONS_TABLE] if on_violation == "report" else [])
+    counts = [c for c in sinks.run_concurrently(copy, work) if c is not None]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

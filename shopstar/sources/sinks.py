@@ -103,11 +103,14 @@ def publish(
     spark = next(iter(tables.values())).sparkSession
     version = version or new_version()
     base = sink.rstrip("/")
-    rows: list[tuple[str, int]] = []
-    for name, df in tables.items():
+
+    def write(name: str) -> tuple[str, int]:
         full = f"{prefix}{name}"
-        df.write.mode("overwrite").parquet(f"{base}/_versions/{version}/{full}")
-        rows.append((full, spark.read.parquet(f"{base}/_versions/{version}/{full}").count()))
+        path = f"{base}/_versions/{version}/{full}"
+        tables[name].write.mode("overwrite").parquet(path)
+        return full, spark.read.parquet(path).count()
+
+    rows = run_concurrently(write, list(tables))
     stamp = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     marker = spark.createDataFrame([(n, r, stamp) for n, r in rows], COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").parquet(f"{base}/_commits/version={version}")
