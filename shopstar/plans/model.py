@@ -4,8 +4,9 @@
 dependency order and return the tables by name.  Staging needs only the raw
 tables; orders also read the staged customers.  The star needs the staged
 tables; facts and bridge read the dimensions.  An optional ``store``
-callback materializes each table right after it is defined, which is how
-the refresh writes dimensions before the facts that look up their keys.
+callback materializes each batch of independent tables right after it is
+defined, which is how the refresh writes dimensions before the facts that
+look up their keys while writing the tables of one batch concurrently.
 """
 
 from __future__ import annotations
@@ -36,11 +37,11 @@ STAR_TABLES = [
     "bridge_product_category",
 ]
 
-Store = Callable[[str, DataFrame], DataFrame]
+Store = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
 
-def _keep(name: str, df: DataFrame) -> DataFrame:
-    return df
+def _keep(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return tables
 
 
 def build_staging(
@@ -50,57 +51,57 @@ def build_staging(
     collation: str | None = DEFAULT_COLLATION,
     store: Store = _keep,
 ) -> dict[str, DataFrame]:
-    """The seven staging tables from the raw tables."""
-    out: dict[str, DataFrame] = {}
-    out["stg_customers"] = store(
-        "stg_customers",
-        stg.stg_customers(
-            raw["customer_entity"], raw["customer_group"], raw["cminds_multiuseraccounts_subaccount"]
-        ),
-    )
-    out["stg_customer_address"] = store(
-        "stg_customer_address", stg.stg_customer_address(spark, raw.get("customer_address_entity"))
-    )
-    out["stg_orders"] = store(
-        "stg_orders",
-        stg.stg_orders(raw["sales_order"], out["stg_customers"], raw["sales_order_address"], collation),
-    )
-    out["stg_order_items"] = store("stg_order_items", stg.stg_order_items(raw["sales_order_item"]))
-    out["stg_categories"] = store(
-        "stg_categories",
-        stg.stg_categories(raw["catalog_category_entity"], raw.get("catalog_category_entity_varchar"), attributes, collation),
-    )
-    out["stg_product_category"] = store(
-        "stg_product_category", stg.stg_product_category(raw["catalog_category_product"])
+    """The seven staging tables from the raw tables.
+
+    Six of them depend on raw tables only and are stored together; the
+    staged orders read the stored staged customers.
+    """
+    first = store(
+        {
+            "stg_customers": stg.stg_customers(
+                raw["customer_entity"], raw["customer_group"], raw["cminds_multiuseraccounts_subaccount"]
+            ),
+            "stg_customer_address": stg.stg_customer_address(spark, raw.get("customer_address_entity")),
+            "stg_order_items": stg.stg_order_items(raw["sales_order_item"]),
+            "stg_categories": stg.stg_categories(
+                raw["catalog_category_entity"], raw.get("catalog_category_entity_varchar"), attributes, collation
+            ),
+            "stg_product_category": stg.stg_product_category(raw["catalog_category_product"]),
+            "stg_products": stg.stg_products(
+                raw["catalog_product_entity"],
+                raw["catalog_product_entity_varchar"],
+                raw["catalog_product_entity_decimal"],
+                raw["catalog_product_super_link"],
+                raw.get("catalog_product_entity_int"),
+                attributes,
+                collation,
+            ),
+        }
     )
-    out["stg_products"] = store(
-        "stg_products",
-        stg.stg_products(
-            raw["catalog_product_entity"],
-            raw["catalog_product_entity_varchar"],
-            raw["catalog_product_entity_decimal"],
-            raw["catalog_product_super_link"],
-            raw.get("catalog_product_entity_int"),
-            attributes,
-            collation,
-        ),
+    orders = store(
+        {"stg_orders": stg.stg_orders(raw["sales_order"], first["stg_customers"], raw["sales_order_address"], collation)}
     )
-    return out
+    return {name: {**first, **orders}[name] for name in STAGING_TABLES}
 
 
 def build_star(staged: Mapping[str, DataFrame], store: Store = _keep) -> dict[str, DataFrame]:
-    """The three dimensions, then the two facts and the bridge."""
-    out: dict[str, DataFrame] = {}
-    out["dim_customers"] = store("dim_customers", star.dim_customers(staged["stg_customers"]))
-    out["dim_products"] = store("dim_products", star.dim_products(staged["stg_products"]))
-    out["dim_categories"] = store("dim_categories", star.dim_categories(staged["stg_categories"]))
-    out["fact_orders"] = store("fact_orders", star.fact_orders(staged["stg_orders"], out["dim_customers"]))
-    out["fact_order_items"] = store(
-        "fact_order_items",
-        star.fact_order_items(staged["stg_order_items"], out["dim_products"], staged["stg_orders"]),
+    """The three dimensions, stored together, then the two facts and the bridge."""
+    dims = store(
+        {
+            "dim_customers": star.dim_customers(staged["stg_customers"]),
+            "dim_products": star.dim_products(staged["stg_products"]),
+            "dim_categories": star.dim_categories(staged["stg_categories"]),
+        }
     )
-    out["bridge_product_category"] = store(
-        "bridge_product_category",
-        star.bridge_product_category(staged["stg_product_category"], out["dim_products"], out["dim_categories"]),
+    facts = store(
+        {
+            "fact_orders": star.fact_orders(staged["stg_orders"], dims["dim_customers"]),
+            "fact_order_items": star.fact_order_items(
+                staged["stg_order_items"], dims["dim_products"], staged["stg_orders"]
+            ),
+            "bridge_product_category": star.bridge_product_category(
+                staged["stg_product_category"], dims["dim_products"], dims["dim_categories"]
+            ),
+        }
     )
-    return out
+    return {**dims, **facts}

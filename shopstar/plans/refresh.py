@@ -146,8 +146,10 @@ def build_and_store(
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Build and store the 13 staging and reporting tables in dependency order."""
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        return sinks.materialize(df, target, prefix + name)
+    def store(batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        names = list(batch)
+        stored = sinks.run_concurrently(lambda n: sinks.materialize(batch[n], target, prefix + n), names)
+        return dict(zip(names, stored))
 
     staged = model.build_staging(spark, raw_tables, attributes, collation, store=store)
     stars = model.build_star(staged, store=store)
