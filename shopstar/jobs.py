@@ -87,6 +87,46 @@ def extract_category_product(spark: SparkSession, source: str) -> DataFrame:
     return ex.extract(spark, source, "catalog_category_product")
 
 
+# Optional source tables: these jobs work when the source holds the table.
+
+
+def extract_customer_address(spark: SparkSession, source: str) -> DataFrame:
+    """Addresses saved to customer profiles, without names, streets or phones."""
+    return ex.extract(spark, source, "customer_address_entity")
+
+
+def extract_attribute(spark: SparkSession, source: str) -> DataFrame:
+    """Attribute definitions: id, entity type, code and label."""
+    return ex.extract(spark, source, "eav_attribute")
+
+
+def extract_attribute_option(spark: SparkSession, source: str) -> DataFrame:
+    """Dropdown options of select attributes."""
+    return ex.extract(spark, source, "eav_attribute_option")
+
+
+def extract_option_label(spark: SparkSession, source: str) -> DataFrame:
+    """Option labels per store."""
+    return ex.extract(spark, source, "eav_attribute_option_value")
+
+
+def extract_product_int(spark: SparkSession, source: str) -> DataFrame:
+    """Integer product attribute values, such as the supplier option id."""
+    return ex.extract(spark, source, "catalog_product_entity_int")
+
+
+def extract_category_varchar(spark: SparkSession, source: str) -> DataFrame:
+    """Text category attribute values, such as the category name."""
+    return ex.extract(spark, source, "catalog_category_entity_varchar")
+
+
+def stg_customer_address(spark: SparkSession, source: str) -> DataFrame:
+    """Saved customer addresses renamed for staging; empty when the source has none."""
+    present = ex.present_tables(spark, source)
+    addresses = extract_customer_address(spark, source) if "customer_address_entity" in present else None
+    return stg.stg_customer_address(spark, addresses)
+
+
 # --- staging ----------------------------------------------------------------
 
 
