@@ -35,6 +35,10 @@ from shopstar.sources import sinks
 from shopstar.sources.readers import read_source, source_has
 
 VIOLATIONS_TABLE = "raw_violations"
+
+# Order tables and the column holding their order id: bucketing all three on
+# it lets order, address and line joins run without a shuffle.
+ORDER_ID_COLUMNS = {"sales_order": "entity_id", "sales_order_address": "parent_id", "sales_order_item": "order_id"}
 ON_VIOLATION = ("fail", "report")
 
 
@@ -93,6 +97,7 @@ def refresh_raw(
     prefix: str = "",
     on_violation: str = "fail",
     land: bool | None = None,
+    order_buckets: int | None = None,
 ) -> DataFrame:
     """Copy the source tables into typed raw tables; (table_name, rows).
 
@@ -107,6 +112,9 @@ def refresh_raw(
     once into a landing copy under the shared folder, and validation and
     conversion both read that copy, so they see the same moment of a live
     database.
+
+    With ``order_buckets`` and a catalog target, the three order tables are
+    stored bucketed on the order id in that many buckets.
     """
     _check_mode(on_violation)
     tables = validation.read_sources(spark, source, present_tables(spark, source))
@@ -121,7 +129,8 @@ def refresh_raw(
         if name == VIOLATIONS_TABLE:
             sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
             return None
-        stored = sinks.materialize(conform(tables[name], ALL_TABLES[name]), target, prefix + name)
+        buckets = (order_buckets, ORDER_ID_COLUMNS[name]) if order_buckets and name in ORDER_ID_COLUMNS else None
+        stored = sinks.materialize(conform(tables[name], ALL_TABLES[name]), target, prefix + name, buckets)
         return prefix + name, stored.count()
 
     # Under 'report' the violation list is written alongside the tables.

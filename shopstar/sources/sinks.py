@@ -52,10 +52,19 @@ def _catalog_name(target: str, name: str) -> str:
     return f"{namespace}.{name}" if namespace else name
 
 
-def write_table(df: DataFrame, target: str, name: str) -> None:
-    """Write ``df`` as table ``name`` of ``target``, replacing an earlier one."""
+def write_table(df: DataFrame, target: str, name: str, bucket_by: tuple[int, str] | None = None) -> None:
+    """Write ``df`` as table ``name`` of ``target``, replacing an earlier one.
+
+    ``bucket_by`` (buckets, column) stores a catalog table hash-bucketed and
+    sorted on the column, so later joins on it between tables with the same
+    bucket count need no shuffle.  Folder targets keep no bucket metadata and
+    ignore it.
+    """
     if _is_catalog(target):
-        df.write.mode("overwrite").format("parquet").saveAsTable(_catalog_name(target, name))
+        writer = df.write.mode("overwrite").format("parquet")
+        if bucket_by is not None:
+            writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
+        writer.saveAsTable(_catalog_name(target, name))
     else:
         df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
 
@@ -66,13 +75,13 @@ def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/{name}")
 
 
-def materialize(df: DataFrame, target: str, name: str) -> DataFrame:
+def materialize(df: DataFrame, target: str, name: str, bucket_by: tuple[int, str] | None = None) -> DataFrame:
     """Store ``df`` as ``name`` in ``target`` (replacing it) and read it back.
 
     The stored table cuts the lineage: later steps read the written files, so
     a lost executor never forces the whole upstream plan to run again.
     """
-    write_table(df, target, name)
+    write_table(df, target, name, bucket_by)
     stored = read_table(df.sparkSession, target, name)
     # Keep column metadata (comments) and the exact declared types.
     return stored.select([F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in df.schema.fields])
