@@ -70,18 +70,23 @@ def with_surrogate_key(
 
     Ties on ``order_by`` are broken by the remaining columns, so two runs
     over the same rows give the same keys; identical rows take consecutive
-    keys.  The key becomes the first column.
+    keys.  The key becomes the first column.  ``partitions`` fixes the
+    number of range partitions; by default it follows
+    ``spark.sql.shuffle.partitions`` and adaptive execution may merge them.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     cols = df.columns
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # range partitions; merged partitions stay adjacent, so the order holds.
+    range_args = (partitions,) if partitions else ()
     ordering = list(order_by) + [c for c in cols if c not in order_by]
     sort_exprs = [F.col(c).asc_nulls_first() for c in ordering]
 
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     laid_out = (
-        distinct_rows.repartitionByRange(n, *sort_exprs)
+        distinct_rows.repartitionByRange(*range_args, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn(_PART, F.spark_partition_id())
         .checkpoint(eager=True)
