@@ -26,7 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,7 +104,7 @@ def with_surrogate_key(
     numbered_schema = T.StructType(laid_out.schema.fields + [T.StructField(_FIRST, T.LongType(), False)])
     numbered = laid_out.mapInArrow(_first_keys(offsets), numbered_schema)
 
-    def expand(rows: DataFrame, lo: F.Column, hi: F.Column) -> DataFrame:
+    def expand(rows: DataFrame, lo: Column, hi: Column) -> DataFrame:
         return rows.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
 
     last = F.col(_FIRST) + F.col(_COPIES) - 1

@@ -175,3 +175,18 @@ def test_line_stream_matches_the_batch_fact(spark, folder):
     )
     query.awaitTermination()
     assert rows_of(spark.read.parquet(f"{folder}/fact")) == rows_of(stars["fact_order_items"])
+
+
+def test_failed_refresh_keeps_the_published_tables(spark, folder):
+    clean, dirty = f"{folder}/clean", f"{folder}/dirty"
+    write_source(spark, clean, small_source(spark))
+    write_source(spark, dirty, small_source(spark, duplicate_order=True))
+    sink = f"{folder}/sink"
+    dirs = dict(raw=f"{folder}/raw", target=f"{folder}/star", sink=sink)
+    refresh.refresh_all(spark, clean, on_violation="report", **dirs)
+    before = {n: rows_of(sinks.read_published(spark, sink, n)) for n in model.STAR_TABLES}
+    with pytest.raises(refresh.RawValidationError):
+        refresh.refresh_all(spark, dirty, on_violation="fail", **dirs)
+    assert {n: rows_of(sinks.read_published(spark, sink, n)) for n in model.STAR_TABLES} == before
+    census = {r["table_name"]: r["ok"] for r in refresh.star_census(spark, sink).collect()}
+    assert all(census.values()) and len(census) == 6
