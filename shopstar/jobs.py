@@ -349,8 +349,15 @@ def check_domain(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quarantine_raw_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Every source row breaking a raw-layer rule, with table, rule and column."""
-    return validation.quarantine(validation.read_sources(spark, source))
+    """Every source row breaking a raw-layer rule, with table, rule and column.
+
+    The list is the side output of a raw load in report mode: the load writes
+    it next to the raw tables, and the job returns it as stored.  Source rows
+    are never changed.
+    """
+    raw = new_run_dir(spark, "raw")
+    refresh.refresh_raw(spark, source, raw, on_violation="report")
+    return sinks.read_table(spark, raw, refresh.VIOLATIONS_TABLE)
 
 
 # --- audits -----------------------------------------------------------------
