@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstar.contracts import DEFAULT_COLLATION, RAW_TABLES
+from shopstar.operators.joins import lookup
 from shopstar.plans.extract import conform
 from shopstar.plans.staging import STG_ORDER_COLUMNS, financials_check, shipping_rows, stg_order_items
 from shopstar.sources import sinks
@@ -54,7 +55,7 @@ def order_facts(orders: DataFrame, buyers: DataFrame, shipping: DataFrame) -> Da
     """fact_orders rows of a batch or stream of source order headers."""
     raw = conform(orders, RAW_TABLES["sales_order"])
     with_ship = raw.join(shipping, raw["entity_id"] == shipping["__order"], "left")
-    with_buyer = with_ship.join(buyers, with_ship["customer_id"] == buyers["__buyer"], "left")
+    with_buyer = lookup(with_ship, buyers, "customer_id", "__buyer", ["customer_key", "placed_by_account_type"])
     staged = with_buyer.select(
         F.col("entity_id").alias("magento_order_id"),
         "customer_key",
@@ -81,7 +82,7 @@ def line_lookups(products: DataFrame, staged_orders: DataFrame) -> tuple[DataFra
 def line_facts(lines: DataFrame, product_keys: DataFrame, order_counts: DataFrame) -> DataFrame:
     """fact_order_items rows of a batch or stream of source order lines."""
     staged = stg_order_items(conform(lines, RAW_TABLES["sales_order_item"]))
-    keyed = staged.join(product_keys, staged["magento_product_id"] == product_keys["__product"], "left")
+    keyed = lookup(staged, product_keys, "magento_product_id", "__product", ["product_key"])
     joined = keyed.join(order_counts, keyed["magento_order_id"] == order_counts["__order"], "left")
     repeat = F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce(F.col("__copies"), F.lit(1).cast("long"))))
     return joined.select(
@@ -96,7 +97,11 @@ def line_facts(lines: DataFrame, product_keys: DataFrame, order_counts: DataFram
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of one source table, read with its declared source schema."""
+    """A file stream of one source table, read with its declared source schema.
+
+    Files are taken oldest first; ``files_per_batch`` caps a micro-batch,
+    otherwise each batch takes every file that arrived since the last one.
+    """
     reader = spark.readStream.schema(RAW_TABLES[table].source_schema())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -119,7 +124,7 @@ def run_order_stream(
     addresses: DataFrame,
     sink: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     collation: str | None = DEFAULT_COLLATION,
 ) -> StreamingQuery:
     """Store the order lookups, then start the order-fact stream."""
@@ -138,7 +143,7 @@ def run_line_stream(
     staged_orders: DataFrame,
     sink: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Store the line lookups, then start the line-fact stream."""
     keys, counts = line_lookups(products, staged_orders)
