@@ -5,7 +5,6 @@ import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from shopstar.functions import columns as fx
 
