@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from shopstar.functions.columns import count_if, text_as_number, to_whole
 from shopstar.operators.graph import ancestors
 from shopstar.operators.joins import broadcast_if_small
+from shopstar.session import checkpoint_root
 
 # Category trees are small; closures beyond this bound are joined by shuffle.
 TREE_BROADCAST_ROWS = 1_000_000
@@ -286,10 +287,14 @@ def frequent_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts are exact: partial aggregation per product happens before the
     shuffle, so the cost is one pass over the lines whatever their skew.
+    The per-product counts are checkpointed to the shared folder.
     The share is measured against all line rows, including lines without a
     product.
     """
-    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    checkpoint_root(lines.sparkSession)
+    # Counts per product are bounded by the catalogue, not by the lines; storing
+    # them once lets the total and the filter read them without a second scan.
+    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")).checkpoint(eager=True)
     total = per_product.agg(F.sum("lines").alias("n")).first()["n"] or 0
     return per_product.where(
         F.col("product_id").isNotNull() & (F.col("lines") >= F.lit(min_share * total))
