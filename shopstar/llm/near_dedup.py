@@ -3,8 +3,10 @@
 One hash function orders all shingles, and a document's sketch is its ``SKETCH`` smallest values.
 Equal sets are merged first. Inverted lists over short runs of neighbouring sketch values then
 bring together documents whose sketches overlap: similar documents miss few values, so they share
-a run, while a common passage rarely fills one. Pairs from a list are screened by the similarity
-that the sketch of their union estimates, and confirmed on the full shingle sets.
+a run, while a common passage rarely fills one. Parity bits of the full sets, which bound the
+difference of two sets from below, drop most other pairs while a list is read. The rest are
+screened by the similarity that the sketch of their union estimates, and confirmed on the full
+shingle sets.
 
 Long lists are not multiplied out. Each is compared with its best connected document first, which
 joins most copies of one text; afterwards only documents that are still apart from the largest
@@ -25,6 +27,8 @@ from shopstar.llm.words import hash_words, small_batches, text_bytes, windows
 SKETCH = 64
 #: Standard deviations by which a sketch's estimate may fall below the threshold.
 SLACK = 5
+#: 64-bit words of the parity bits that bound the difference of two sets.
+PARITY_WORDS = 8
 #: Comparisons with one document that share a task, about.
 COMPARED_TOGETHER = 2_000
 
@@ -45,6 +49,16 @@ def _run_length(n_shingles: int) -> int:
     return 3 if n_shingles < 8 else 4 if n_shingles < 20 else 5 if n_shingles < 64 else 6
 
 
+def parity_bits(values: np.ndarray) -> np.ndarray:
+    """Whether each of 512 hash classes holds an odd number of shingles.
+
+    Every shingle that only one of two sets has flips one bit, so the bits never differ in more
+    places than the sets do.
+    """
+    odd = np.bincount((values >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def run_keys(sketch: np.ndarray, n_shingles: int, percent: int) -> np.ndarray:
     """Hashes of the runs of a sketch, at the lengths that similar sets may use."""
     shortest = _run_length(-(-n_shingles * percent // 100))
@@ -107,6 +121,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own copy of the set of ``a``, and read one after another.
     """
     kind = pairs.schema["a"].dataType.simpleString()
+    pairs = stored(pairs)
     busy = pairs.groupBy("a").agg((F.count("*") / COMPARED_TOGETHER + 1).cast("int").alias("slices"))
     dealt = pairs.join(busy, "a").selectExpr("a", "b", "cast(pmod(xxhash64(b), slices) as int) as slice")
     members = dealt.join(sets.withColumnRenamed("node", "b"), "b").select("a", "slice", "b", "shingles")
@@ -156,12 +171,13 @@ def near_duplicates(
                     "sum_a": np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64),
                     "sum_b": np.array([(x * (x >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64),
                     "sketch": _lists([x[:SKETCH] for x in sets]),
+                    "bits": _lists([parity_bits(x).view(np.uint64) for x in sets]),
                 }
 
     own = ["n", "sum_a", "sum_b"]
-    sketched = stored(map_batches(rows, f"id {kind}, n long, sum_a long, sum_b long, sketch array<long>", sketch))
+    sketched = stored(map_batches(rows, f"id {kind}, n long, sum_a long, sum_b long, sketch array<long>, bits array<long>", sketch))
     classes = stored(
-        sketched.where("n > 0").groupBy(*own).agg(F.min("id").alias("node"), F.first("sketch").alias("sketch")).where("node is not null")
+        sketched.where("n > 0").groupBy(*own).agg(F.min("id").alias("node"), F.first("sketch").alias("sketch"), F.first("bits").alias("bits")).where("node is not null")
     )
 
     def keys(batches):
@@ -169,11 +185,11 @@ def near_duplicates(
             sketches = [np.asarray(x.values).view(np.uint64) for x in batch["sketch"]]
             found = [run_keys(x, n, percent) for x, n in zip(sketches, batch["n"].to_pylist())]
             at = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield {"key": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64), "node": batch["node"].take(pa.array(at)), "n": batch["n"].take(pa.array(at))}
+            yield {"key": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64), "node": batch["node"].take(pa.array(at))}
 
-    listed = map_batches(classes.select("node", "n", "sketch"), f"key long, node {kind}, n long", keys)
+    listed = map_batches(classes.select("node", "n", "sketch"), f"key long, node {kind}", keys)
     lengths = listed.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    listed = stored(listed.join(lengths, "key"))
+    listed = stored(listed.join(lengths, "key").join(classes.select("node", "n", "bits"), "node"))
 
     candidates = listed.select("node").distinct()
 
@@ -184,28 +200,32 @@ def near_duplicates(
                 yield {"node": part["id"], "shingles": [x.tobytes() for x in sets]}
 
     sets = stored(map_batches(rows.join(candidates, F.col("id") == F.col("node"), "left_semi"), f"node {kind}, shingles binary", full_sets))
-    sizes = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+    # Similar sets differ in at most this share of their summed sizes, and so do their parity bits.
+    differ = " + ".join(f"bit_count(bits[{i}] ^ other_bits[{i}])" for i in range(PARITY_WORDS))
+    alike = (
+        f"100 * least(n, other_n) >= {percent} * greatest(n, other_n) "
+        f"and ({differ}) * {100 + percent} <= {100 - percent} * (n + other_n)"
+    )
 
     weight = listed.groupBy("node").agg(F.sum("length").alias("weight"))
-    hubs = listed.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "n")).alias("hub"))
-    pairs = listed.join(hubs.selectExpr("key", "hub.node as other", "hub.n as other_n"), "key")
-    pairs = pairs.where(f"node <> other and {sizes}").selectExpr("other as a", "node as b").distinct()
+    hubs = listed.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "n", "bits")).alias("hub"))
+    pairs = listed.join(hubs.selectExpr("key", "hub.node as other", "hub.n as other_n", "hub.bits as other_bits"), "key")
+    pairs = pairs.where(f"node <> other and {alike}").selectExpr("other as a", "node as b").distinct()
     links = stored(_confirmed(_estimated(pairs, classes, percent), sets, percent))
 
     labels = components(links)
-    placed = listed.join(labels, "node", "left").selectExpr("key", "node", "n", "coalesce(component, node) as component")
-    placed = stored(placed)
+    placed = listed.join(labels, "node", "left").selectExpr("key", "node", "n", "bits", "coalesce(component, node) as component")
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")
     )
     apart = placed.join(largest.where("parts > 1").selectExpr("key", "most.component as largest"), "key").where("component <> largest")
-    rest = placed.selectExpr("key", "node as other", "n as other_n", "component as other_component")
-    pairs = apart.join(rest, "key").where(f"component <> other_component and {sizes}")
+    rest = placed.selectExpr("key", "node as other", "n as other_n", "bits as other_bits", "component as other_component")
+    pairs = apart.join(rest, "key").where(f"component <> other_component and {alike}")
     pairs = pairs.selectExpr("least(node, other) as a", "greatest(node, other) as b").distinct()
     more = _confirmed(_estimated(pairs, classes, percent), sets, percent)
     labels = components(links.union(more))
 
-    joined = sketched.drop("sketch").join(classes.drop("sketch"), own, "left").join(labels, "node", "left")
+    joined = sketched.drop("sketch", "bits").join(classes.drop("sketch", "bits"), own, "left").join(labels, "node", "left")
     return joined.selectExpr("id", "n as n_shingles", "coalesce(component, node, id) as component_id").selectExpr(
         f"id as `{id_col}`", "n_shingles", "component_id", "id <=> component_id as kept"
     )
