@@ -151,7 +151,8 @@ def stg_order_items(spark: SparkSession, source: str) -> DataFrame:
 
 def stg_categories(spark: SparkSession, source: str) -> DataFrame:
     """Categories with parent, level, path and name."""
-    return stg.stg_categories(extract_category(spark, source))
+    texts = "catalog_category_entity_varchar" in ex.present_tables(spark, source)
+    return stg.stg_categories(extract_category(spark, source), extract_category_varchar(spark, source) if texts else None)
 
 
 def stg_product_category(spark: SparkSession, source: str) -> DataFrame:
@@ -166,6 +167,7 @@ def stg_products(spark: SparkSession, source: str, collation: str | None = DEFAU
         extract_product_varchar(spark, source),
         extract_product_decimal(spark, source),
         extract_product_link(spark, source),
+        extract_product_int(spark, source) if "catalog_product_entity_int" in ex.present_tables(spark, source) else None,
         attributes=DEFAULT_ATTRIBUTES,
         collation=collation,
     )

@@ -3,7 +3,7 @@
 All are equi-joins in which NULL keys never match.  A plain shuffle join
 would send every NULL key to the same partition (guest orders, lines without
 product, customers without master), so for nullable keys the join key is
-``coalesce(key, hash of the row's leading columns)``: NULL-key rows spread
+``coalesce(key, hash of the row)``: NULL-key rows spread
 over all partitions by their hash, and the extra join condition
 ``key IS NOT NULL`` keeps them from matching anything.  The left side is still scanned once and shuffled
 once.
@@ -17,29 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Row bound below which a lookup side may be broadcast after it was counted.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if counting it proves it has at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned and the planner (with
-    adaptive execution) picks a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-# Leading columns hashed to spread NULL-key rows; a table's first columns are
-# normally its ids, which differ from row to row.
-SPREAD_COLUMNS = 4
-
 
 def spread_key(df: DataFrame, key: str) -> Column:
-    """Join key of ``df``: the key itself, or a hash of the row's leading columns where the key is NULL."""
+    """Join key of ``df``: the key itself, or a hash of the row where the key is NULL."""
     data_type = df.schema[key].dataType
-    salt = F.xxhash64(*[F.col(c) for c in df.columns[:SPREAD_COLUMNS]])
-    if not isinstance(data_type, T.LongType):
+    salt = F.xxhash64(*df.columns)
+    if isinstance(data_type, T.IntegerType):
+        salt = F.hash(*df.columns)
+    elif not isinstance(data_type, T.LongType):
         salt = salt.cast(data_type)
     return F.coalesce(F.col(key), salt)
 

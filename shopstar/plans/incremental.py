@@ -23,19 +23,17 @@ from pyspark.sql import types as T
 from shopstar.contracts import RAW_TABLES
 from shopstar.plans.extract import conform
 from shopstar.sources import sinks
-from shopstar.sources.readers import _path_exists, read_source
+from shopstar.sources.readers import read_source, source_has
 
 MARK_TABLE = "order_refresh_mark"
 ORDER_TABLES = ("sales_order", "sales_order_address", "sales_order_item")
-DEFAULT_CUTOFF = dt.datetime(2026, 1, 1)
 
 
 def stored_mark(spark: SparkSession, raw: str, prefix: str = "") -> dt.datetime | None:
     """The high-water mark kept with the raw tables, if any."""
-    path = f"{raw.rstrip('/')}/{prefix}{MARK_TABLE}"
-    if raw.startswith("catalog:") or not _path_exists(spark, path):
+    if not source_has(spark, raw, prefix + MARK_TABLE):
         return None
-    row = spark.read.parquet(path).first()
+    row = sinks.read_table(spark, raw, prefix + MARK_TABLE).first()
     return None if row is None else row["mark"]
 
 
@@ -52,11 +50,12 @@ def merge_orders(
     spark: SparkSession,
     source: str,
     previous: dict[str, DataFrame],
-    since: dt.datetime,
+    since: dt.datetime | None,
 ) -> dict[str, DataFrame]:
-    """Merged raw order tables: the previous copy with changed orders upserted."""
-    mark = F.lit(since.isoformat(sep=" ")).cast(T.TimestampNTZType())
-    changed = read_source(spark, source, "sales_order").where(F.col("updated_at") >= mark)
+    """Merged raw order tables: the previous copy with changed orders upserted (all, without a mark)."""
+    changed = read_source(spark, source, "sales_order")
+    if since is not None:
+        changed = changed.where(F.col("updated_at") >= F.lit(since.isoformat(sep=" ")).cast(T.TimestampNTZType()))
     changed_ids = changed.select(F.col("entity_id").alias("__id"))
     kept_ids = (
         previous["sales_order"]
@@ -87,19 +86,22 @@ def refresh_orders(
 ) -> dict[str, DataFrame]:
     """Upsert changed source orders, with their addresses and lines, into the raw copy.
 
-    ``since`` defaults to the stored mark.  All merged tables are
+    ``since`` defaults to the stored mark; without one all orders are copied.  All merged tables are
     checkpointed to the shared folder before any raw table they were read
     from is replaced.
     The new mark is the greatest source ``updated_at`` seen.  Returns the
     stored merged tables.
     """
-    mark = since or stored_mark(spark, raw, prefix) or DEFAULT_CUTOFF
+    mark = since or stored_mark(spark, raw, prefix)
+    # Taken before the orders are read: one that changes meanwhile comes again with the next run.
+    newest = read_source(spark, source, "sales_order", ["updated_at"]).agg(F.max("updated_at")).first()[0]
     previous = {t: sinks.read_table(spark, raw, prefix + t) for t in ORDER_TABLES}
     merged = merge_orders(spark, source, previous, mark)
     # All three merges read the previous copy; pin every result before any
     # raw table is replaced.
     pinned = {table: df.checkpoint(eager=True) for table, df in merged.items()}
     out = {table: sinks.materialize(df, raw, prefix + table) for table, df in pinned.items()}
-    newest = read_source(spark, source, "sales_order", ["updated_at"]).agg(F.max("updated_at")).first()[0]
-    write_mark(spark, raw, max(mark, newest) if newest is not None else mark, prefix)
+    marks = [m for m in (mark, newest) if m is not None]
+    if marks:
+        write_mark(spark, raw, max(marks), prefix)
     return out

@@ -35,6 +35,8 @@ from shopstar.sources import sinks
 from shopstar.sources.readers import read_source, source_has
 
 VIOLATIONS_TABLE = "raw_violations"
+#: Names and row counts of the tables that the last refresh wrote.
+WRITTEN_TABLE = "raw_tables"
 
 # Order tables and the column holding their order id: bucketing all three on
 # it lets order, address and line joins run without a shuffle.
@@ -86,6 +88,7 @@ def snapshot(
     violations = validation.quarantine(tables, [contract.name])
     if on_violation == "fail":
         _fail_if_any(violations)
+    violations = sinks.materialize(violations, target, f"{prefix}{contract.name}_violations")
     stored = sinks.materialize(conform(source_df, contract), target, prefix + contract.name)
     return stored, violations
 
@@ -125,23 +128,27 @@ def refresh_raw(
     if on_violation == "fail":
         _fail_if_any(violations)
 
-    def copy(name: str) -> tuple[str, int] | None:
-        if name == VIOLATIONS_TABLE:
-            sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
-            return None
+    else:  # written first: an error in validation leaves the earlier tables as they are
+        sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
+
+    def copy(name: str) -> tuple[str, int]:
         buckets = (order_buckets, ORDER_ID_COLUMNS[name]) if order_buckets and name in ORDER_ID_COLUMNS else None
         stored = sinks.materialize(conform(tables[name], ALL_TABLES[name]), target, prefix + name, buckets)
         return prefix + name, stored.count()
 
-    # Under 'report' the violation list is written alongside the tables.
-    work = list(tables) + ([VIOLATIONS_TABLE] if on_violation == "report" else [])
-    counts = [c for c in sinks.run_concurrently(copy, work) if c is not None]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    counts = spark.createDataFrame(sinks.run_concurrently(copy, list(tables)), "table_name string, rows bigint")
+    sinks.write_table(counts, target, prefix + WRITTEN_TABLE)
+    return counts
 
 
 def read_raw(spark: SparkSession, raw: str, prefix: str = "") -> dict[str, DataFrame]:
     """The raw tables written by ``refresh_raw``, by source name (optional ones when present)."""
-    names = list(RAW_TABLES) + [t for t in OPTIONAL_TABLES if source_has(spark, raw, prefix + t)]
+    optional = [t for t in OPTIONAL_TABLES if source_has(spark, raw, prefix + t)]
+    if source_has(spark, raw, prefix + WRITTEN_TABLE):
+        # An optional table of an earlier source may still lie there; only the last refresh's count.
+        written = {r["table_name"] for r in sinks.read_table(spark, raw, prefix + WRITTEN_TABLE).collect()}
+        optional = [t for t in optional if prefix + t in written]
+    names = list(RAW_TABLES) + optional
     return {name: sinks.read_table(spark, raw, prefix + name) for name in names}
 
 

@@ -14,11 +14,8 @@ from pyspark.sql import types as T
 
 from shopstar.functions.columns import count_if, text_as_number, to_whole
 from shopstar.operators.graph import ancestors
-from shopstar.operators.joins import broadcast_if_small
 from shopstar.session import checkpoint_root
 
-# Category trees are small; closures beyond this bound are joined by shuffle.
-TREE_BROADCAST_ROWS = 1_000_000
 
 
 # --- hierarchies ---------------------------------------------------------
@@ -87,7 +84,7 @@ def category_product_counts(categories: DataFrame, memberships: DataFrame) -> Da
     """Distinct products per category, directly and including everything below it."""
     pairs = memberships.select("category_id", "product_id").distinct()
     direct = pairs.groupBy("category_id").agg(F.count(F.lit(1)).alias("direct_products"))
-    subtrees = broadcast_if_small(category_subtrees(categories), TREE_BROADCAST_ROWS)
+    subtrees = category_subtrees(categories)
     anywhere = (
         pairs.join(subtrees, "category_id")
         .select(F.col("ancestor_id").alias("category_id"), "product_id")
@@ -112,7 +109,7 @@ def category_rollup_lines(categories: DataFrame, memberships: DataFrame, lines:
     )
     product_tops = (
         memberships.select("category_id", "product_id")
-        .join(broadcast_if_small(subtrees, TREE_BROADCAST_ROWS), "category_id")
+        .join(subtrees, "category_id")
         .select("product_id", F.col("ancestor_id").alias("top_id"))
         .distinct()
     )
@@ -181,7 +178,8 @@ def product_variant_rollup(lines: DataFrame) -> DataFrame:
 def coupon_usage(orders: DataFrame) -> DataFrame:
     """Orders and discount per coupon, ignoring case and outer white space."""
     trimmed = F.regexp_replace(F.col("coupon_code"), r"(?U)^\s+|\s+$", "")
-    code = F.upper(trimmed)
+    # Lower case first folds letters, such as a capital sharp s, that upper case alone keeps apart.
+    code = F.upper(F.lower(trimmed))
     used = orders.where(F.col("coupon_code").isNotNull() & (F.length(trimmed) > 0))
     return used.groupBy(code.alias("coupon_code")).agg(
         F.count(F.lit(1)).alias("orders"),

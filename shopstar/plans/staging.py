@@ -22,7 +22,7 @@ from shopstar.functions.columns import (
     validity_flag,
 )
 from shopstar.operators.eav import pivot_attributes
-from shopstar.operators.joins import broadcast_if_small, flag_exists, lookup
+from shopstar.operators.joins import flag_exists, lookup
 
 STG_CUSTOMER_ADDRESS_SCHEMA = T.StructType(
     [
@@ -34,8 +34,6 @@ STG_CUSTOMER_ADDRESS_SCHEMA = T.StructType(
     ]
 )
 
-# Groups are a short fixed list; anything beyond this bound is joined by shuffle.
-GROUP_BROADCAST_ROWS = 100_000
 
 
 def group_names(groups: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def account_types(customers: DataFrame, links: DataFrame) -> DataFrame:
 def stg_customers(customers: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
     """One row per customer row and master link, with group name and account type."""
     typed = account_types(customers, links)
-    names = broadcast_if_small(group_names(groups), GROUP_BROADCAST_ROWS)
+    names = group_names(groups)
     named = typed.join(names, typed["group_id"] == names["customer_group_id"], "left")
     return named.select(
         F.col("entity_id").alias("magento_customer_id"),

@@ -13,6 +13,7 @@ scan prunes every other column and never touches the source for writing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,11 @@ def source_has(spark: SparkSession, source: str, table: str) -> bool:
         try:
             spark.read.format("jdbc").option("url", source).option("query", f"SELECT 1 FROM {table} WHERE 1 = 0").load()
             return True
-        except Exception:
-            return False
+        except Exception as error:
+            # Only the database's own "no such table" means absent; a lost connection must not.
+            if re.search(r"does(n't| not) exist|no such table|invalid object name|table or view not found", str(error), re.I):
+                return False
+            raise
     base = source.rstrip("/")
     return _path_exists(spark, f"{base}/{table}.parquet") or _path_exists(spark, f"{base}/{table}")
 

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from shopstar.contracts import RAW_TABLES, Column
 from shopstar.plans.validation import DOMAIN_TABLES
-from shopstar.sql.pipeline import PRELUDE
 
 
 def _domain_test(col: Column) -> str | None:
@@ -86,42 +85,3 @@ def _quarantine_parts() -> list[str]:
 
 
 QUARANTINE_RAW_ROWS = "\nUNION ALL\n".join(_quarantine_parts())
-
-AUDIT_ROW_COUNT = PRELUDE + "SELECT count(*) AS rows FROM stg_customers"
-AUDIT_MISSING_GROUP = PRELUDE + "SELECT * FROM stg_customers WHERE customer_group_name IS NULL"
-AUDIT_ACCOUNT_TYPES = PRELUDE + "SELECT account_type, count(*) AS customers FROM stg_customers GROUP BY account_type"
-AUDIT_MISSING_SHIPPING = PRELUDE + (
-    "SELECT magento_order_id, order_status, grand_total, total_qty_ordered FROM stg_orders "
-    "WHERE shipping_postcode IS NULL"
-)
-
-_FANOUT = [
-    ("stg_customers", "magento_customer_id"),
-    ("dim_customers", "magento_customer_id"),
-    ("stg_orders", "magento_order_id"),
-    ("fact_orders", "magento_order_id"),
-    ("stg_products", "magento_product_id"),
-    ("dim_products", "magento_product_id"),
-    ("fact_order_items", "magento_order_item_id"),
-]
-FANOUT_REPORT = PRELUDE + "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, {c} AS source_id, count(*) AS rows FROM {t} "
-    f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
-    for t, c in _FANOUT
-)
-
-_INTEGRITY = [
-    ("fact_orders", "customer_key", "dim_customers", "customer_key"),
-    ("fact_order_items", "product_key", "dim_products", "product_key"),
-    ("bridge_product_category", "product_key", "dim_products", "product_key"),
-    ("bridge_product_category", "category_key", "dim_categories", "category_key"),
-    ("dim_customers", "parent_customer_key", "dim_customers", "customer_key"),
-    ("dim_products", "parent_product_key", "dim_products", "product_key"),
-    ("dim_categories", "parent_category_key", "dim_categories", "category_key"),
-]
-STAR_INTEGRITY_CHECK = PRELUDE + "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE x.{c} IS NULL) AS null_rows, "
-    f"count(*) FILTER (WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} y WHERE y.{k} = x.{c})) "
-    f"AS dangling_rows FROM {t} x"
-    for t, c, d, k in _INTEGRITY
-)

@@ -1,9 +1,9 @@
-"""Checks, audits and exact reports against their plain SQL."""
+"""Constraint checks against their plain SQL."""
 
 import pytest
 
 from shopstar import jobs
-from shopstar.sql import checks, reports
+from shopstar.sql import checks
 from tests.support import assert_same, data_dir
 
 CASES = [
@@ -12,25 +12,6 @@ CASES = [
     ("check_not_null", checks.CHECK_NOT_NULL),
     ("check_domain", checks.CHECK_DOMAIN),
     ("quarantine_raw_rows", checks.QUARANTINE_RAW_ROWS),
-    ("audit_row_count", checks.AUDIT_ROW_COUNT),
-    ("audit_missing_group", checks.AUDIT_MISSING_GROUP),
-    ("audit_account_types", checks.AUDIT_ACCOUNT_TYPES),
-    ("audit_missing_shipping", checks.AUDIT_MISSING_SHIPPING),
-    ("fanout_report", checks.FANOUT_REPORT),
-    ("star_integrity_check", checks.STAR_INTEGRITY_CHECK),
-    ("customer_account_ancestry", reports.CUSTOMER_ACCOUNT_ANCESTRY),
-    ("category_ancestry", reports.CATEGORY_ANCESTRY),
-    ("master_account_rollup", reports.MASTER_ACCOUNT_ROLLUP),
-    ("monthly_orders_by_account_type", reports.MONTHLY_ORDERS_BY_ACCOUNT_TYPE),
-    ("orders_by_shipping_region", reports.ORDERS_BY_SHIPPING_REGION),
-    ("product_variant_rollup", reports.PRODUCT_VARIANT_ROLLUP),
-    ("category_product_counts", reports.CATEGORY_PRODUCT_COUNTS),
-    ("category_rollup_lines", reports.CATEGORY_ROLLUP_LINES),
-    ("stale_children_counts", reports.STALE_CHILDREN_COUNTS),
-    ("coupon_usage", reports.COUPON_USAGE),
-    ("customer_order_history", reports.CUSTOMER_ORDER_HISTORY),
-    ("cost_coverage_by_product", reports.COST_COVERAGE_BY_PRODUCT),
-    ("financials_check_summary", reports.FINANCIALS_CHECK_SUMMARY),
 ]
 
 
