@@ -28,7 +28,7 @@ SKETCH = 64
 #: Standard deviations by which a sketch's estimate may fall below the threshold.
 SLACK = 5
 #: 64-bit words of the parity bits that bound the difference of two sets.
-PARITY_WORDS = 8
+PARITY_WORDS = 4
 #: Comparisons with one document that share a task, about.
 COMPARED_TOGETHER = 2_000
 
@@ -50,12 +50,12 @@ def _run_length(n_shingles: int) -> int:
 
 
 def parity_bits(values: np.ndarray) -> np.ndarray:
-    """Whether each of 512 hash classes holds an odd number of shingles.
+    """Whether each of 256 hash classes holds an odd number of shingles.
 
     Every shingle that only one of two sets has flips one bit, so the bits never differ in more
     places than the sets do.
     """
-    odd = np.bincount((values >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((values >> np.uint64(56)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -208,8 +208,11 @@ def near_duplicates(
     )
 
     weight = listed.groupBy("node").agg(F.sum("length").alias("weight"))
-    hubs = listed.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "n", "bits")).alias("hub"))
-    pairs = listed.join(hubs.selectExpr("key", "hub.node as other", "hub.n as other_n", "hub.bits as other_bits"), "key")
+    hubs = listed.select("key", "node").join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    hubs = hubs.selectExpr("key", "hub.node as other").join(
+        classes.selectExpr("node as other", "n as other_n", "bits as other_bits"), "other"
+    )
+    pairs = listed.join(hubs, "key")
     pairs = pairs.where(f"node <> other and {alike}").selectExpr("other as a", "node as b").distinct()
     links = stored(_confirmed(_estimated(pairs, classes, percent), sets, percent))
 
