@@ -23,9 +23,9 @@ from shopstar.llm.words import SPACES, hash_words, small_batches, text_bytes
 STATES = 8
 #: Words that states emit directly, and words whose counts the model carries.
 EMITTED, CARRIED = 32_768, 131_072
-ROUNDS = 3
+ROUNDS = 2
 #: Texts that give the states their first shape; training itself uses all texts.
-SEED_TEXTS = 1_000
+SEED_TEXTS = 300
 SEGMENT = 512
 #: Tokens of texts that advance through the recursion side by side, about.
 GROUP_TOKENS = 400_000
@@ -216,7 +216,7 @@ def _shaped(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     base = model.emits[:, 0]
     bags = np.stack([np.bincount(t, minlength=len(base)) for t in texts]).astype(np.float32)
     chosen = [int(bags.sum(axis=1).argmax())]
-    unit = bags / np.sqrt((bags**2).sum(axis=1, keepdims=True) + 1e-9)
+    unit = bags / np.sqrt(np.einsum("nw,nw->n", bags, bags)[:, None] + np.float32(1e-9))
     for _ in range(STATES - 1):
         near = np.max([np.einsum("nw,w->n", unit, unit[c]) for c in chosen], axis=0)
         chosen.append(int(near.argmin()))
@@ -242,11 +242,17 @@ def _symbols(model: Model, batches):
     return np.concatenate(symbols), np.concatenate(lengths)
 
 
+def _pairs(counts: DataFrame, most: int) -> np.ndarray:
+    """The ``most`` frequent tokens with their counts, a row for each."""
+    table = counts.orderBy(F.desc("count"), "token").limit(most).select("token", "count").toArrow()
+    return np.column_stack([table["token"].to_numpy(), table["count"].to_numpy()]).astype(np.int64)
+
+
 def train(texts: DataFrame, counts: DataFrame) -> Model:
     """Fit the model on the column ``text`` of all rows, whose ``word_counts`` are given."""
     words = counts.where("not spelled")
-    top = np.array(words.orderBy(F.desc("count"), "token").limit(CARRIED).select("token", "count").collect(), np.int64).reshape(-1, 2)
-    letters = np.array(counts.where("spelled").orderBy(F.desc("count"), "token").limit(SPELLINGS).select("token", "count").collect(), np.int64).reshape(-1, 2)
+    top = _pairs(words, CARRIED)
+    letters = _pairs(counts.where("spelled"), SPELLINGS)
     total = words.agg(F.sum("count")).first()[0] or 0
     emitted = min(EMITTED, len(top))
     base = np.append(top[:emitted, 1], total - top[:emitted, 1].sum()) + 1.0
