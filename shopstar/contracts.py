@@ -319,7 +319,7 @@ CUSTOMER_ADDRESS = TableContract(
 ATTRIBUTE = TableContract(
     "eav_attribute",
     (
-        Column("attribute_id", INT, INT, required=True, comment="Attribute id"),
+        _id("attribute_id", "Attribute id", required=True),
         Column("entity_type_id", INT, INT, required=True, comment="Entity type the attribute belongs to"),
         _text("attribute_code", comment="Attribute code"),
         _text("frontend_label", comment="Label shown in the shop"),
