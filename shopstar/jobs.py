@@ -151,8 +151,7 @@ def stg_order_items(spark: SparkSession, source: str) -> DataFrame:
 
 def stg_categories(spark: SparkSession, source: str) -> DataFrame:
     """Categories with parent, level, path and name."""
-    texts = "catalog_category_entity_varchar" in ex.present_tables(spark, source)
-    return stg.stg_categories(extract_category(spark, source), extract_category_varchar(spark, source) if texts else None)
+    return stg.stg_categories(extract_category(spark, source))
 
 
 def stg_product_category(spark: SparkSession, source: str) -> DataFrame:
@@ -167,7 +166,6 @@ def stg_products(spark: SparkSession, source: str, collation: str | None = DEFAU
         extract_product_varchar(spark, source),
         extract_product_decimal(spark, source),
         extract_product_link(spark, source),
-        extract_product_int(spark, source) if "catalog_product_entity_int" in ex.present_tables(spark, source) else None,
         attributes=DEFAULT_ATTRIBUTES,
         collation=collation,
     )
@@ -358,7 +356,7 @@ def quarantine_raw_rows(spark: SparkSession, source: str) -> DataFrame:
     are never changed.
     """
     raw = new_run_dir(spark, "raw")
-    refresh.refresh_raw(spark, source, raw, on_violation="report")
+    refresh.refresh_raw(spark, source, raw, on_violation="report", optional=False)
     return sinks.read_table(spark, raw, refresh.VIOLATIONS_TABLE)
 
 
@@ -390,7 +388,7 @@ def audit_missing_shipping(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _star_model(spark: SparkSession, source: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    staged = model.build_staging(spark, ex.extract_all(spark, source))
+    staged = model.build_staging(spark, ex.extract_all(spark, source, optional=False))
     return staged, model.build_star(staged)
 
 
@@ -562,19 +560,19 @@ def typed_snapshot(spark: SparkSession, source: str) -> DataFrame:
 
 def refresh_raw(spark: SparkSession, source: str) -> DataFrame:
     """All twelve raw tables refreshed into a fresh namespace, violations reported."""
-    return refresh.refresh_raw(spark, source, new_run_dir(spark, "raw"), on_violation="report")
+    return refresh.refresh_raw(spark, source, new_run_dir(spark, "raw"), on_violation="report", optional=False)
 
 
 def refresh_star(spark: SparkSession, source: str) -> DataFrame:
     """Staging and star rebuilt from a fresh raw copy; rows per written table."""
     raw = new_run_dir(spark, "raw")
-    refresh.refresh_raw(spark, source, raw, on_violation="report")
+    refresh.refresh_raw(spark, source, raw, on_violation="report", optional=False)
     return refresh.refresh_star(spark, raw, new_run_dir(spark, "star"))
 
 
 def publish_star(spark: SparkSession, source: str) -> DataFrame:
     """The six reporting tables published together to a fresh sink."""
-    staged = model.build_staging(spark, ex.extract_all(spark, source))
+    staged = model.build_staging(spark, ex.extract_all(spark, source, optional=False))
     stars = model.build_star(staged)
     return refresh.publish_star(stars, new_run_dir(spark, "sink"))
 
@@ -583,13 +581,13 @@ def refresh_all(spark: SparkSession, source: str) -> DataFrame:
     """End-to-end refresh into fresh folders: raw, staging and star, then publication."""
     base = new_run_dir(spark, "refresh")
     return refresh.refresh_all(
-        spark, source, f"{base}/raw", f"{base}/star", f"{base}/sink", on_violation="report"
+        spark, source, f"{base}/raw", f"{base}/star", f"{base}/sink", on_violation="report", optional=False
     )
 
 
 def audit_star_tables(spark: SparkSession, source: str) -> DataFrame:
     """Census of the six reporting tables after publishing them to a fresh sink."""
     sink = new_run_dir(spark, "sink")
-    staged = model.build_staging(spark, ex.extract_all(spark, source))
+    staged = model.build_staging(spark, ex.extract_all(spark, source, optional=False))
     refresh.publish_star(model.build_star(staged), sink)
     return refresh.star_census(spark, sink)

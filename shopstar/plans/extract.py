@@ -73,6 +73,7 @@ def present_tables(spark: SparkSession, source: str) -> list[str]:
     return list(RAW_TABLES) + [t for t in OPTIONAL_TABLES if source_has(spark, source, t)]
 
 
-def extract_all(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """Raw copies of the core source tables and of the optional ones present, as lazy DataFrames."""
-    return {name: extract(spark, source, name) for name in present_tables(spark, source)}
+def extract_all(spark: SparkSession, source: str, optional: bool = True) -> dict[str, DataFrame]:
+    """Raw copies of the core source tables and, with ``optional``, of the others present, as lazy DataFrames."""
+    names = present_tables(spark, source) if optional else list(RAW_TABLES)
+    return {name: extract(spark, source, name) for name in names}

@@ -101,12 +101,13 @@ def refresh_raw(
     on_violation: str = "fail",
     land: bool | None = None,
     order_buckets: int | None = None,
+    optional: bool = True,
 ) -> DataFrame:
     """Copy the source tables into typed raw tables; (table_name, rows).
 
     The twelve core tables are always copied; saved addresses, the attribute
     dictionary, options, option labels, integer product values and category
-    text values are copied when the source holds them.  Validation of keys,
+    text values are copied when the source holds them and ``optional`` is true.  Validation of keys,
     references, required columns and domains comes first.  Under 'report'
     the violation rows are written as ``<prefix>raw_violations`` beside the
     raw tables.
@@ -120,7 +121,7 @@ def refresh_raw(
     stored bucketed on the order id in that many buckets.
     """
     _check_mode(on_violation)
-    tables = validation.read_sources(spark, source, present_tables(spark, source))
+    tables = validation.read_sources(spark, source, present_tables(spark, source) if optional else list(RAW_TABLES))
     if land if land is not None else source.startswith("jdbc:"):
         landing = new_run_dir(spark, "landing")
         tables = {name: sinks.materialize(df, landing, name) for name, df in tables.items()}
@@ -210,6 +211,7 @@ def refresh_all(
     on_violation: str = "fail",
     attributes: AttributeIds = DEFAULT_ATTRIBUTES,
     collation: str | None = DEFAULT_COLLATION,
+    optional: bool = True,
 ) -> DataFrame:
     """Copy and validate the source, rebuild staging and star, then publish.
 
@@ -217,7 +219,7 @@ def refresh_all(
     tables visible and unchanged; rerunning gives the tables of an
     uninterrupted run.  Returns (table_name, rows, ok) of the publication.
     """
-    refresh_raw(spark, source, raw, prefix, on_violation)
+    refresh_raw(spark, source, raw, prefix, on_violation, optional=optional)
     _, stars = build_and_store(spark, read_raw(spark, raw, prefix), target, prefix, attributes, collation)
     published = publish_star(stars, sink, prefix)
     return published.select("table_name", "rows", (F.col("rows") > 0).alias("ok"))
