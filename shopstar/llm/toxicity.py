@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.tables import map_batches, read_table
+from shopstar.llm.tables import map_batches, read_table, stored
 from shopstar.llm.words import small_batches, text_bytes
 
 #: Labelled documents that the model is fitted on, at most; taken by a hash of their ids.
@@ -235,7 +235,8 @@ def training_rows(labels: DataFrame, docs: DataFrame) -> DataFrame:
     """Texts with labels for fitting; a fifth of all documents is held out by a checksum of the id."""
     ids = labels.where("toxic in (0, 1) and crc32(cast(doc_id as string)) % 5 <> 0").select("doc_id", "toxic")
     ids = ids.orderBy(F.xxhash64("doc_id")).limit(FITTED_DOCUMENTS)
-    return docs.select("doc_id", "text").join(ids, "doc_id")
+    # The limit bounds the ids, so the documents are not shuffled to meet them.
+    return stored(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
