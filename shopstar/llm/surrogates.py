@@ -21,16 +21,22 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mademoiselle|Señora|Señorita|Do
 #: What counts as personal data, by kind, in the order in which the patterns are tried.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "secret": r"""(?<=[=: "'])(?<=(?i:password|passwd|pwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}["']?)[A-Za-z0-9+/_~-]{8,}"""
+    "secret": r"""(?<=[=:][ ]{0,2}["']?)(?<=(?i:password|passwd|pwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}["']?)[A-Za-z0-9+/_~-]{8,}"""
     r"|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<![\w-])[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])|(?<![\w-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)"
     r"|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|Dr|Prof)\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{MALE_TITLES}|{FEMALE_TITLES}|Dr|Prof)\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_NUMBERS = "|".join(f"(?:{PATTERNS[kind]})" for kind in ("ip", "card", "phone"))
+#: No entity begins inside a word or number, so most places of a text are passed over at once.
+_TRIED = [
+    rf"(?<![A-Za-z0-9])(?:{p})"
+    for p in (PATTERNS["email"], PATTERNS["secret"], rf"(?=[0-9+(])(?:{_NUMBERS})", PATTERNS["iban"], PATTERNS["name"])
+]
+_ANY = "|".join(f"(?:{p})" for p in _TRIED)
 FIRST_NAMES = {
     "m": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karim Leon Marco Nils Oscar Paul".split(),
     "f": "Alice Berta Clara Diana Elena Fiona Greta Hanna Irene Julia Karin Laura Maria Nadia Olga Paula".split(),
@@ -134,7 +140,9 @@ def replace_personal_data(docs: DataFrame, secret: str, id_col: str = "doc_id",
     gives other surrogates.
     """
     pattern = _quoted(_ANY)
-    mentions = docs.selectExpr(
+    # Each pattern alone is much cheaper than all in one, which then reads only texts that hold something.
+    holds = " or ".join(f"`{text_col}` rlike {_quoted(p)}" for p in _TRIED)
+    mentions = docs.where(holds).selectExpr(
         f"`{id_col}` as _id", f"xxhash64(`{text_col}`) as _print", f"regexp_extract_all(`{text_col}`, {pattern}, 0) as raws"
     ).where("size(raws) > 0")
     mentions = stored(mentions.distinct().selectExpr("_id", "_print", "posexplode(raws) as (_place, raw)"))
