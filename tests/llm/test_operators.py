@@ -31,7 +31,7 @@ def plain(text):
     return re.sub(r"[\x20\x09-\x0D]", "", text or "")
 
 
-def test_encoding_equals_the_reference_tokenizer(docs):
+def test_encoding_equals_the_tokenizers_library(docs):
     path = tokenizer_file("word_bpe_49k.json")
     known = Tokenizer.from_file(path)
     for row in bpe.decode(bpe.encode(docs, path), path).collect():
