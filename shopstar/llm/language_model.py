@@ -21,7 +21,7 @@ from shopstar.llm.tables import map_batches, read_table, stored
 from shopstar.llm.words import SPACES, hash_words, small_batches, text_bytes
 
 STATES = 8
-#: Words that states emit directly, and words whose counts the model carries.
+#: Words that states emit directly, and words whose counts the model carries; all others meet theirs by a join.
 EMITTED, CARRIED = 32_768, 131_072
 ROUNDS = 2
 #: Texts that give the states their first shape; training itself uses all texts.
@@ -129,7 +129,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Model:
-    """Everything that scoring needs; its size does not depend on the corpus."""
+    """All that scoring needs besides the counts of rarer words; its size does not depend on the corpus."""
 
     tokens: np.ndarray  # carried tokens, sorted
     counts: np.ndarray
@@ -253,15 +253,14 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     words = counts.where("not spelled")
     top = _pairs(words, CARRIED)
     letters = _pairs(counts.where("spelled"), SPELLINGS)
-    total = words.agg(F.sum("count")).first()[0] or 0
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     emitted = min(EMITTED, len(top))
     base = np.append(top[:emitted, 1], total - top[:emitted, 1].sum()) + 1.0
     order = np.argsort(top[:, 0].view(np.uint64))
     rest = total - int(top[:emitted, 1].sum())
-    counted = top[emitted:, 1] - _DISCOUNT
     model = Model(
         tokens=top[order, 0].view(np.uint64), counts=top[order, 1], symbols=np.minimum(order, emitted), rest_tokens=rest + 1,
-        novelty=1 - counted.sum() / (rest + 1), spelling=Spelling.fit(letters[:, 0], letters[:, 1]),
+        novelty=(1 + _DISCOUNT * (distinct - emitted)) / (rest + 1), spelling=Spelling.fit(letters[:, 0], letters[:, 1]),
         start=np.full(STATES, 1 / STATES), moves=np.full((STATES, STATES), 0.02 / (STATES - 1)),
         emits=np.repeat((base / base.sum())[:, None], STATES, axis=1),
     )
@@ -345,7 +344,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                 other.append(np.add.reduceat(np.where(found == rest, logs, 0), begins))
                 unseen = seen == 0
                 ends = np.concatenate([[0], np.cumsum(unseen)])[np.append(begins, len(tokens))]
-                rare.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[unseen].view(np.int64))))
+                uncarried = [pa.array(tokens[unseen].view(np.int64)), pa.array(spelled[unseen].astype(np.float32))]
+                rare.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(uncarried, ["token", "spelled"])))
         if ids:
             scores = forward(model, np.concatenate(symbols), np.concatenate(lengths))
             at = 0
@@ -357,17 +357,23 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                 at += n
 
     judged = stored(
-        map_batches(rows.select("id", "learns", "text"), f"id {kind}, learns boolean, n_tokens long, n_known long, base double, score double, rare array<long>", judge)
+        map_batches(rows.select("id", "learns", "text"), f"id {kind}, learns boolean, n_tokens long, n_known long, base double, score double, rare array<struct<token:long,spelled:float>>", judge)
         .withColumn("place", F.monotonically_increasing_id())
     )
-    # Tokens that the model does not carry meet their counts by a join, summed for each text.
-    rare = judged.select("place", F.explode("rare").alias("token")).join(counts.where("not spelled"), "token")
-    rare = rare.groupBy("place").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
+    # Tokens that the model does not carry were scored by their letters alone. Here they meet their
+    # counts, and what these add is summed for each text.
+    rare = judged.selectExpr("place", "inline(rare)").join(counts.where("not spelled").select("token", "count"), "token")
+    counted = f"(count - {_DISCOUNT}D) / {model.rest_tokens}D + {model.novelty!r}D * pow(10D, greatest(cast(spelled as double), -300D))"
+    rare = rare.groupBy("place").agg(
+        F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("more"),
+        F.sum(F.expr(f"log10({counted}) - spelled - log10({model.novelty!r}D)")).alias("gain"),
+    )
     size = counts.where("not spelled").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     return judged.drop("rare").join(rare, "place", "left").selectExpr(
         f"id as `{id_col}`", "not learns as held_out", "n_tokens", "n_known + coalesce(found, 0) as n_known",
         f"{size['n']}L as train_tokens",
-        f"base + coalesce(more, 0) - n_tokens * log10({size['n']}D + {size['v']}D + 1) as base_score", "score",
+        f"base + coalesce(more, 0) - n_tokens * log10({size['n']}D + {size['v']}D + 1) as base_score",
+        "score + coalesce(gain, 0) as score",
     )
 
 

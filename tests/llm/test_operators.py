@@ -172,6 +172,18 @@ def test_likelihoods_beat_word_frequencies(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) * 0.95
 
 
+def test_likelihoods_use_the_counts_of_all_words(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{n}" for n in rng.zipf(1.3, 40) % 500)) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(language_model, "EMITTED", 8)
+    found = []
+    for carried in (8, 100_000):
+        monkeypatch.setattr(language_model, "CARRIED", carried)
+        found.append({r["doc_id"]: r["score"] for r in language_model.score_texts(table, F.expr("doc_id % 5 <> 0")).collect()})
+    assert found[0] == pytest.approx(found[1], rel=1e-6)
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=x>Home</a></nav>
     <div class="ad">Buy the best of all things that are here now for you and them</div><article><h1>Head &amp; line</h1>
