@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.llm.near_dedup import shingle_sets
 from shopstar.llm.tables import map_batches, read_table, stored
 from shopstar.llm.words import small_batches, text_bytes
 
@@ -25,6 +26,8 @@ from shopstar.llm.words import small_batches, text_bytes
 FITTED_DOCUMENTS = 20_000
 STEM_LETTERS = (4, 5, 6)
 LEAST_DOCUMENTS = 5
+#: Chance (log10) below which a term cannot have met toxic labels by accident.
+ACCIDENT = -8
 WINDOW = 6
 QUOTED_WEIGHT = 0.3
 MISSPELLED_WEIGHT = 0.7
@@ -129,16 +132,12 @@ def _terms_of(text: str) -> set[str]:
     return {w for w in words if len(w) >= 4} | {w[:n] + "*" for w in words for n in STEM_LETTERS if len(w) > n}
 
 
-def _cover(documents: list[list[str]]) -> tuple[str, ...]:
-    """Terms that cover the toxic documents, each next term explaining the most that are left.
+def _cover(where: dict[str, set[int]]) -> list[str]:
+    """Terms that cover the toxic texts, each next term explaining the most that are left.
 
-    Words that merely accompany a term, as in copies of one document, are thus never chosen.
+    Words that merely accompany a term are thus never chosen.
     """
-    where: dict[str, set[int]] = {}
-    for i, terms in enumerate(documents):
-        for term in terms:
-            where.setdefault(term, set()).add(i)
-    chosen, left = [], set(range(len(documents)))
+    where, chosen, left = dict(where), [], set().union(*where.values())
     while where:
         counts = {t: len(d & left) for t, d in where.items()}
         best = max(counts, key=lambda t: (counts[t], not t.endswith("*"), len(t), t))
@@ -147,7 +146,24 @@ def _cover(documents: list[list[str]]) -> tuple[str, ...]:
         chosen.append(best)
         left -= where.pop(best)
         where = {t: d for t, d in where.items() if counts[t] >= LEAST_DOCUMENTS}
-    return tuple(chosen)
+    return chosen
+
+
+def _chosen(documents: list[tuple[int, list[str]]], clean: dict[str, int], share: float) -> tuple[str, ...]:
+    """The lexicon, from the print and the telling terms of every toxic text.
+
+    ``clean`` counts the clean texts of each term, ``share`` is the share of toxic labels. Texts
+    with one print are copies and count once. Whole words that toxic texts hold too often for an
+    accident, and clean ones hardly ever, are terms of their own, also where they always stand
+    beside others. Weaker words and stems must explain texts that no other term does.
+    """
+    where: dict[str, set[int]] = {}
+    for own, terms in documents:
+        for term in terms:
+            where.setdefault(term, set()).add(own)
+    where = {t: d for t, d in where.items() if len(d) >= LEAST_DOCUMENTS}
+    strong = {t for t, d in where.items() if not t.endswith("*") and len(d) * np.log10(share) <= ACCIDENT and 20 * clean[t] <= len(d)}
+    return tuple(dict.fromkeys([*_cover(where), *sorted(strong)]))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
@@ -192,14 +208,17 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", i
         counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(f"toxic >= {LEAST_DOCUMENTS} and clean * {toxic} <= 0.02D * toxic * {clean}")
     )
-    telling = frozenset(r["term"] for r in telling.select("term").collect())  # bounded by the fitted documents
+    telling = {r["term"]: r["clean"] for r in telling.select("term", "clean").collect()}  # bounded by the fitted documents
 
     def mark(batches):
         for batch in batches:
-            yield {"terms": [sorted(_terms_of(t.decode()) & telling) for t in text_bytes(batch["text"])]}
+            texts = text_bytes(batch["text"])
+            # Copies with small changes mostly share their smallest shingle.
+            prints = [int(x[0].view(np.int64)) if len(x) else 0 for x in shingle_sets(texts, 3)]
+            yield {"print": prints, "terms": [sorted(_terms_of(t.decode()) & telling.keys()) for t in texts]}
 
-    marked = map_batches(rows.where("toxic = 1").select("text"), "terms array<string>", mark).collect()
-    terms = _cover([r["terms"] for r in marked])
+    marked = map_batches(rows.where("toxic = 1").select("text"), "print long, terms array<string>", mark).collect()
+    terms = _chosen([tuple(r) for r in marked], telling, share)
     if not terms:
         return Model((), base)
 

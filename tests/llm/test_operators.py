@@ -161,6 +161,14 @@ def test_toxicity_learns_from_labels(spark):
     assert all((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in scored)
 
 
+def test_lexicon_keeps_terms_that_stand_beside_others(spark):
+    # Invented texts: "moron" always accompanies "loser", and "plain" comes in copies of one text only.
+    toxic = [f"a{i} b{i} you loser" + " and moron" * (i % 2) for i in range(40)] + ["some plain text of a loser"] * 20
+    rows = [(i, text, 1) for i, text in enumerate(toxic)] + [(100 + i, f"c{i} d{i} fine", 0) for i in range(400)]
+    terms = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).terms
+    assert {"loser", "moron"} <= set(terms) and "plain" not in terms
+
+
 def test_likelihoods_beat_word_frequencies(spark):
     rng = np.random.default_rng(3)
     words = [[f"{tongue}{i}" for i in range(40)] for tongue in ("ab", "xy")]
