@@ -3,19 +3,22 @@
 One hash function orders all shingles, and a document's sketch is its ``SKETCH`` smallest values.
 Equal sets are merged first. Inverted lists over short runs of neighbouring sketch values then
 bring together documents whose sketches overlap: similar documents miss few values, so they share
-a run, while a common passage rarely fills one. Parity bits of the full sets, which bound the
+a run, while a common passage rarely fills one. Runs are so short that similar sets which fit into
+their sketches always share one, and larger ones fail to with a chance below ``MISSED``. Parity bits of the full sets, which bound the
 difference of two sets from below, drop most other pairs while a list is read. The rest are
 screened by the similarity that the sketch of their union estimates, and confirmed on the full
 shingle sets.
 
 Long lists are not multiplied out. Each is compared with its best connected document first, which
 joins most copies of one text; afterwards only documents that are still apart from the largest
-component of their list are compared with the rest of it. No link is lost, as comparisons within
+component of their list are compared with the rest of it. This loses nothing, as comparisons within
 one component could not change the result.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,8 @@ from shopstar.llm.tables import map_batches, read_table, stored
 from shopstar.llm.words import hash_words, small_batches, text_bytes, windows
 
 SKETCH = 64
+#: Chance, at most, that cut sketches of two sets at the threshold share no run.
+MISSED = 1e-6
 #: Standard deviations by which a sketch's estimate may fall below the threshold.
 SLACK = 5
 #: 64-bit words of the parity bits that bound the difference of two sets.
@@ -44,9 +49,32 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     return out
 
 
-def _run_length(n_shingles: int) -> int:
-    """Length of the runs that sets of about this size share for certain or almost so."""
-    return 3 if n_shingles < 8 else 4 if n_shingles < 20 else 5 if n_shingles < 64 else 6
+def _chance_of_no_run(length: int, share: float) -> float:
+    """Chance that ``SKETCH`` values, each shared with this probability, hold no shared run of a length."""
+    ending = np.eye(1, length)[0]  # by the number of shared values at the end so far
+    for _ in range(SKETCH):
+        ending = np.append((1 - share) * ending.sum(), share * ending[:-1])
+    return float(ending.sum())
+
+
+@functools.cache
+def _run_length(n_shingles: int, percent: int) -> int:
+    """Length of the runs that a set of this size shares with every similar set of at least its size."""
+    if 100 * n_shingles >= percent * (SKETCH + 1):  # a similar set may not fit into its sketch
+        return max((r for r in range(2, SKETCH) if _chance_of_no_run(r, percent / 100) <= MISSED), default=1)
+    lengths = []
+    for shared in range(1, n_shingles + 1):
+        differ = shared * (100 - percent) // percent
+        if 2 * (n_shingles - shared) <= differ:
+            # The values in which the sets differ cut the shared ones into one piece more at most.
+            lengths.append(-(-shared // (differ + 1)))
+    return min(lengths)
+
+
+@functools.cache
+def _run_lengths(n_shingles: int, percent: int) -> tuple[int, ...]:
+    """Lengths at which a set of this size may meet similar ones: those of all smaller partners and its own."""
+    return tuple(sorted({_run_length(n, percent) for n in range(-(-n_shingles * percent // 100), n_shingles + 1)}))
 
 
 def parity_bits(values: np.ndarray) -> np.ndarray:
@@ -61,8 +89,8 @@ def parity_bits(values: np.ndarray) -> np.ndarray:
 
 def run_keys(sketch: np.ndarray, n_shingles: int, percent: int) -> np.ndarray:
     """Hashes of the runs of a sketch, at the lengths that similar sets may use."""
-    shortest = _run_length(-(-n_shingles * percent // 100))
-    keys = [windows(sketch, r) for r in range(shortest, _run_length(n_shingles) + 1) if len(sketch) >= r]
+    # Beyond twice the sketch all partners are cut, too, and use one length.
+    keys = [windows(sketch, r) for r in _run_lengths(min(n_shingles, 2 * SKETCH * 100 // percent), percent) if len(sketch) >= r]
     return np.concatenate(keys) if keys else sketch[:0]
 
 

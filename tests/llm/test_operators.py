@@ -66,6 +66,17 @@ def test_near_duplicates(docs):
     assert all(found[i] == i for i in range(4, len(TEXTS)))
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    # Made-up texts of 8 and 12 words, each with a copy that has one or two words more: similarity 0.8.
+    rows = []
+    for i in range(60):
+        words = [f"t{i}w{n}" for n in range(14)]
+        first, more = (8, 1) if i % 2 else (12, 2)
+        rows += [(2 * i, " ".join(words[:first])), (2 * i + 1, " ".join(words[: first + more]))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(1)
     one = np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64))
