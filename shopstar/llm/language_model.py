@@ -4,13 +4,14 @@ Hidden states emit frequent words directly. All other words share one symbol per
 scored by how often they were seen and by how they are spelled (a smoothed model of bytes after
 the three before them), so any text has a probability. Baum-Welch runs over all training texts: every partition
 computes expected counts, which are summed by symbol; only the model, whose size is fixed, passes
-the driver. Texts are scored by the scaled forward recursion, which gives their exact likelihood.
+the driver. Rounds go on until texts that are set aside gain no more; the model returned has learned
+from these as well. Texts are scored by the scaled forward recursion, which gives their exact likelihood.
 Word counts cover the whole corpus and stay distributed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,12 @@ from shopstar.llm.words import SPACES, hash_words, small_batches, text_bytes
 STATES = 8
 #: Words that states emit directly, and words whose counts the model carries; all others meet theirs by a join.
 EMITTED, CARRIED = 32_768, 131_072
-ROUNDS = 2
+#: Training ends when a round adds no more than this share to the log-likelihood of the texts set aside.
+LEAST_GAIN = 1e-3
+#: One text in so many is set aside to tell when training ends.
+SET_ASIDE = 16
 #: Texts that give the states their first shape; training itself uses all texts.
-SEED_TEXTS = 300
+SEED_TEXTS = 1_000
 SEGMENT = 512
 #: Tokens of texts that advance through the recursion side by side, about.
 GROUP_TOKENS = 400_000
@@ -176,8 +180,9 @@ def forward(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return out
 
 
-def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions (forward-backward) of texts cut into segments."""
+def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions (forward-backward) of texts cut into segments, and their log10 likelihood."""
+    fit = 0.0
     starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emits)
     begins = np.cumsum(lengths) - lengths
     pieces = -(-lengths // SEGMENT)
@@ -191,6 +196,7 @@ def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> t
             state = state * model.emits[symbols[first[:n] + step]]
             scales.append(state.sum(axis=1)[:, None])
             before.append(state / scales[-1])
+        fit += float(np.log10(np.concatenate(scales)).sum())
         after = np.ones((len(group), STATES))
         held, weights = [], []
         for step in range(len(active) - 1, -1, -1):
@@ -208,29 +214,39 @@ def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> t
         held, weights = np.concatenate(held), np.concatenate(weights)
         for state in range(STATES):
             emits[:, state] += np.bincount(held, weights[:, state], len(emits))
-    return starts, moves, emits
+    return starts, moves, emits, fit
 
 
-def _shaped(model: Model, texts: list[np.ndarray]) -> np.ndarray:
+def _shaped(base: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """First emissions: a mixture of word distributions fitted on some whole texts."""
-    base = model.emits[:, 0]
-    bags = np.stack([np.bincount(t, minlength=len(base)) for t in texts]).astype(np.float32)
-    chosen = [int(bags.sum(axis=1).argmax())]
-    unit = bags / np.sqrt(np.einsum("nw,nw->n", bags, bags)[:, None] + np.float32(1e-9))
+    n, size = len(lengths), len(base)
+    found, counts = np.unique(np.repeat(np.arange(n), lengths) * size + symbols, return_counts=True)
+    text, word = np.divmod(found, size)
+    unit = counts / np.sqrt(np.bincount(text, counts**2, n))[text]
+    chosen, near = [int(lengths.argmax())], np.zeros(n)
     for _ in range(STATES - 1):
-        near = np.max([np.einsum("nw,w->n", unit, unit[c]) for c in chosen], axis=0)
+        own = text == chosen[-1]
+        near = np.maximum(near, np.bincount(text, unit * np.bincount(word[own], unit[own], size)[word], n))
         chosen.append(int(near.argmin()))
-    weights = np.zeros((len(texts), STATES))
+    weights = np.zeros((n, STATES))
     weights[chosen, range(STATES)] = 1
     for _ in range(8):
-        emits = np.einsum("nk,nw->wk", weights, bags) + 100 * base[:, None]
+        emits = np.column_stack([np.bincount(word, w[text] * counts, size) for w in weights.T]) + 100 * base[:, None]
         emits /= emits.sum(axis=0)
-        fit = np.einsum("nw,wk->nk", bags, np.log(emits))
+        fit = np.column_stack([np.bincount(text, counts * logs[word], n) for logs in np.log(emits).T])
         weights = np.exp(fit - fit.max(axis=1, keepdims=True))
         weights /= weights.sum(axis=1, keepdims=True)
     return emits
 
 
+def seed_texts(texts: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` distinct texts, chosen by their hash; copies count once."""
+    prints = texts.select(F.xxhash64("text").alias("print"))
+    chosen = prints.distinct().orderBy("print").limit(most)
+    rows = texts.select(F.xxhash64("text").alias("print"), "text").join(F.broadcast(chosen), "print")
+    return rows.groupBy("print").agg(F.first("text").alias("text")).select("text")
+
+
 def _symbols(model: Model, batches):
     """Symbols and lengths of all texts of a partition, two bytes for a token."""
     symbols, lengths = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
@@ -268,38 +284,58 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     if not total:
         return model
     spark = texts.sparkSession
-
-    def seeds(batches):
-        for batch in batches:
-            for part in small_batches([batch]):
-                symbols, lengths = _symbols(model, [part])
-                yield {"symbols": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(symbols, pa.int32()))}
-
-    chosen = texts.select("text").orderBy(F.xxhash64("text")).limit(SEED_TEXTS)
-    model.emits = _shaped(model, [np.array(r["symbols"]) for r in map_batches(chosen, "symbols array<int>", seeds).collect()])
-    columns = [f"state_{k}" for k in range(STATES)]
     base = base / base.sum()
-    for _ in range(ROUNDS):
+    columns = [f"state_{k}" for k in range(STATES)]
+    fields = "line long, " + ", ".join(f"{c} double" for c in columns)
+
+    def shape(batches):
+        symbols, lengths = _symbols(model, batches)
+        if len(lengths):
+            emits = _shaped(base, symbols, lengths)
+            yield {"line": np.arange(len(emits))} | {c: emits[:, k] for k, c in enumerate(columns)}
+
+    shaped = map_batches(seed_texts(texts, SEED_TEXTS).coalesce(1), fields, shape).toArrow().sort_by("line")
+    model.emits = np.column_stack([shaped[c].to_numpy() for c in columns])
+
+    def learned(table: np.ndarray) -> Model:
+        starts, moves, emits = table[0] + 1, table[1 : 1 + STATES] + 0.1, table[1 + STATES : -1] + 100 * base[:, None]
+        return replace(model, start=starts / starts.sum(), moves=moves / moves.sum(axis=1, keepdims=True), emits=emits / emits.sum(axis=0))
+
+    rows = texts.select("text", F.expr(f"pmod(xxhash64(text), {SET_ASIDE}) = 0").alias("aside"))
+    # ``whole`` has learned from all texts what ``model`` has learned without those set aside.
+    before = whole = model
+    best = -np.inf
+    while True:
         shared = spark.sparkContext.broadcast(model)
 
         def expect(batches, shared=shared):
-            model = shared.value
-            symbols, lengths = _symbols(model, batches)
-            if len(lengths):
-                starts, moves, emits = expected_counts(model, symbols, lengths)
-                table = np.concatenate([starts[None], moves, emits])
+            model, flags = shared.value, [np.zeros(0, bool)]
+
+            def flagged():
+                for batch in batches:
+                    flags.append(batch["aside"].to_numpy(zero_copy_only=False))
+                    yield batch
+
+            symbols, lengths = _symbols(model, flagged())
+            aside = np.concatenate(flags)
+            for kind in np.unique(aside):
+                own = aside == kind
+                starts, moves, emits, fit = expected_counts(model, symbols[np.repeat(own, lengths)], lengths[own])
+                table = np.concatenate([starts[None], moves, emits, np.full((1, STATES), fit)])
                 some = np.flatnonzero(table.sum(axis=1))
-                yield {"line": some} | {c: table[some, k] for k, c in enumerate(columns)}
-
-        sums = map_batches(texts.select("text"), "line long, " + ", ".join(f"{c} double" for c in columns), expect)
-        found = np.array(sums.groupBy("line").agg(*(F.sum(c).alias(c) for c in columns)).collect(), float)
-        table = np.zeros((1 + STATES + len(model.emits), STATES))
-        table[found[:, 0].astype(int)] = found[:, 1:]
-        model.start = (table[0] + 1) / (table[0] + 1).sum()
-        model.moves = (table[1 : 1 + STATES] + 0.1) / (table[1 : 1 + STATES] + 0.1).sum(axis=1, keepdims=True)
-        emits = table[1 + STATES :] + 100 * base[:, None]
-        model.emits = emits / emits.sum(axis=0)
-    return model
+                yield {"aside": np.full(len(some), kind), "line": some} | {c: table[some, k] for k, c in enumerate(columns)}
+
+        sums = map_batches(rows, "aside boolean, " + fields, expect)
+        found = sums.groupBy("aside", "line").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+        tables = np.zeros((2, 2 + STATES + len(base), STATES))
+        tables[found["aside"].to_numpy().astype(int), found["line"].to_numpy()] = np.column_stack([found[c].to_numpy() for c in columns])
+        fit = tables[1, -1, 0] or tables[0, -1, 0]
+        if fit <= best:
+            return before
+        if fit <= best + LEAST_GAIN * abs(fit):
+            return whole
+        before, best = whole, fit
+        whole, model = learned(tables.sum(axis=0)), learned(tables[0])
 
 
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

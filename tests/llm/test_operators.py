@@ -203,6 +203,12 @@ def test_likelihoods_use_the_counts_of_all_words(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1], rel=1e-6)
 
 
+def test_copies_do_not_fill_the_seed_texts(spark):
+    rows = [("copy",)] * 500 + [(f"text {i}",) for i in range(20)]
+    found = [r["text"] for r in language_model.seed_texts(spark.createDataFrame(rows, "text string"), 15).collect()]
+    assert len(found) == len(set(found)) == 15
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=x>Home</a></nav>
     <div class="ad">Buy the best of all things that are here now for you and them</div><article><h1>Head &amp; line</h1>
