@@ -17,7 +17,7 @@ from shopstar.functions import columns as fx
 from shopstar.operators import joins, quality
 from shopstar.operators.keys import with_surrogate_key
 from shopstar.plans import extract as ex
-from shopstar.plans import model, refresh, reports, validation
+from shopstar.plans import model, refresh, reports, sales, validation
 from shopstar.plans import staging as stg
 from shopstar.plans import star
 from shopstar.session import new_run_dir
@@ -357,7 +357,7 @@ def quarantine_raw_rows(spark: SparkSession, source: str) -> DataFrame:
     """
     raw = new_run_dir(spark, "raw")
     refresh.refresh_raw(spark, source, raw, on_violation="report", optional=False)
-    return sinks.read_table(spark, raw, refresh.VIOLATIONS_TABLE)
+    return refresh.read_raw_table(spark, raw, refresh.VIOLATIONS_TABLE)
 
 
 # --- audits -----------------------------------------------------------------
@@ -535,6 +535,60 @@ def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     return reports.frequent_products(ex.read_source(spark, source, "sales_order_item", ["product_id"]))
 
 
+# --- sales, over unrounded source values ---------------------------------------
+
+
+def _prices(spark: SparkSession, source: str) -> DataFrame:
+    return ex.read_source(spark, source, "sales_order_item_price", ["item_id", "base_price"])
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Orders that hold both of two products, and how far that exceeds chance."""
+    return sales.products_bought_together(
+        ex.read_source(spark, source, "sales_order_item", ["order_id", "product_id", "parent_item_id"])
+    )
+
+
+def customer_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """Customers who order again, by month of first order and months since."""
+    return sales.customer_cohorts(ex.read_source(spark, source, "sales_order", ["customer_id", "created_at"]))
+
+
+def reconcile_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders that disagree with their lines' quantities or with the parts of their total."""
+    return sales.reconcile_orders(ex.read_source(spark, source, "sales_order"), ex.read_source(spark, source, "sales_order_item"))
+
+
+def revenue_by_product_month(spark: SparkSession, source: str) -> DataFrame:
+    """Line revenue per product and month of the order."""
+    return sales.revenue_by_product_month(
+        ex.read_source(spark, source, "sales_order_item"),
+        _prices(spark, source),
+        ex.read_source(spark, source, "sales_order", ["entity_id", "created_at"]),
+    )
+
+
+def supplier_names(spark: SparkSession, source: str) -> DataFrame:
+    """Each product's supplier option with its default-store label."""
+    return sales.supplier_names(
+        ex.read_source(spark, source, "catalog_product_entity", ["entity_id"]),
+        ex.read_source(spark, source, "catalog_product_entity_int", ["attribute_id", "entity_id", "value"]),
+        ex.read_source(spark, source, "eav_attribute_option_value", ["option_id", "store_id", "value"]),
+    )
+
+
+def supplier_margin_report(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue, known cost and margin of order lines per supplier."""
+    return sales.supplier_margin_report(
+        ex.read_source(spark, source, "sales_order_item"), _prices(spark, source), supplier_names(spark, source)
+    )
+
+
+def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Products ranked by revenue and classed by their share of the total."""
+    return sales.product_abc_classes(ex.read_source(spark, source, "sales_order_item"), _prices(spark, source))
+
+
 # --- sources, sinks and refreshes -------------------------------------------
 
 

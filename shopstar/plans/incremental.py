@@ -22,24 +22,18 @@ from pyspark.sql import types as T
 
 from shopstar.contracts import RAW_TABLES
 from shopstar.plans.extract import conform
+from shopstar.plans.refresh import MARK_TABLE, raw_layer, read_raw_table
 from shopstar.sources import sinks
-from shopstar.sources.readers import read_source, source_has
+from shopstar.sources.readers import read_source
 
-MARK_TABLE = "order_refresh_mark"
 ORDER_TABLES = ("sales_order", "sales_order_address", "sales_order_item")
 
 
 def stored_mark(spark: SparkSession, raw: str, prefix: str = "") -> dt.datetime | None:
     """The high-water mark kept with the raw tables, if any."""
-    if not source_has(spark, raw, prefix + MARK_TABLE):
+    if prefix + MARK_TABLE not in sinks.published_names(spark, raw, raw_layer(prefix)):
         return None
-    row = sinks.read_table(spark, raw, prefix + MARK_TABLE).first()
-    return None if row is None else row["mark"]
-
-
-def write_mark(spark: SparkSession, raw: str, mark: dt.datetime, prefix: str = "") -> None:
-    df = spark.createDataFrame([(mark,)], T.StructType([T.StructField("mark", T.TimestampNTZType())]))
-    sinks.write_table(df, raw, prefix + MARK_TABLE)
+    return read_raw_table(spark, raw, MARK_TABLE, prefix).first()["mark"]
 
 
 def _order_key(table: str) -> str:
@@ -86,22 +80,17 @@ def refresh_orders(
 ) -> dict[str, DataFrame]:
     """Upsert changed source orders, with their addresses and lines, into the raw copy.
 
-    ``since`` defaults to the stored mark; without one all orders are copied.  All merged tables are
-    checkpointed to the shared folder before any raw table they were read
-    from is replaced.
-    The new mark is the greatest source ``updated_at`` seen.  Returns the
-    stored merged tables.
+    ``since`` defaults to the stored mark; without one all orders are copied.
+    The merged tables and the new mark, the greatest source ``updated_at``
+    seen, replace the earlier ones together; the other raw tables stay as
+    they are.  Returns the stored merged tables.
     """
     mark = since or stored_mark(spark, raw, prefix)
     # Taken before the orders are read: one that changes meanwhile comes again with the next run.
     newest = read_source(spark, source, "sales_order", ["updated_at"]).agg(F.max("updated_at")).first()[0]
-    previous = {t: sinks.read_table(spark, raw, prefix + t) for t in ORDER_TABLES}
+    previous = {t: read_raw_table(spark, raw, t, prefix) for t in ORDER_TABLES}
     merged = merge_orders(spark, source, previous, mark)
-    # All three merges read the previous copy; pin every result before any
-    # raw table is replaced.
-    pinned = {table: df.checkpoint(eager=True) for table, df in merged.items()}
-    out = {table: sinks.materialize(df, raw, prefix + table) for table, df in pinned.items()}
     marks = [m for m in (mark, newest) if m is not None]
-    if marks:
-        write_mark(spark, raw, max(marks), prefix)
-    return out
+    merged[MARK_TABLE] = spark.createDataFrame([(max(marks, default=None),)], "mark timestamp_ntz")
+    sinks.publish(merged, raw, prefix, raw_layer(prefix), keep_others=True)
+    return {t: read_raw_table(spark, raw, t, prefix) for t in ORDER_TABLES}

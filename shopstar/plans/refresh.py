@@ -8,6 +8,7 @@ dimensions, then facts and bridge, storing each table before the next step
 reads it.  ``publish_star`` hands the six reporting tables to consumers in
 one commit, and ``refresh_all`` runs the three in order.
 
+The raw tables replace the earlier ones together, as the reporting tables do.
 Every table is overwritten, never appended, so reruns over unchanged
 sources give equal tables, surrogate keys included.
 """
@@ -31,12 +32,13 @@ from shopstar.contracts import (
 from shopstar.plans import model, validation
 from shopstar.plans.extract import conform, present_tables
 from shopstar.session import new_run_dir
-from shopstar.sources import sinks
-from shopstar.sources.readers import read_source, source_has
+from shopstar.sources import database, sinks
+from shopstar.sources.database import Database
+from shopstar.sources.readers import read_source
 
 VIOLATIONS_TABLE = "raw_violations"
-#: Names and row counts of the tables that the last refresh wrote.
-WRITTEN_TABLE = "raw_tables"
+#: One row: the latest change of an order that the raw copy holds.
+MARK_TABLE = "order_refresh_mark"
 
 # Order tables and the column holding their order id: bucketing all three on
 # it lets order, address and line joins run without a shuffle.
@@ -50,6 +52,8 @@ class RawValidationError(RuntimeError):
     def __init__(self, summary: list[tuple[str, str, str, int]]):
         self.summary = summary
         lines = ", ".join(f"{t}.{c} {r}: {n}" for t, r, c, n in summary[:20])
+        if len(summary) > 20:
+            lines += f", and {len(summary) - 20} more"
         super().__init__(f"source rows break raw-layer rules; nothing was replaced ({lines})")
 
 
@@ -93,9 +97,14 @@ def snapshot(
     return stored, violations
 
 
+def raw_layer(prefix: str = "") -> str:
+    """Name of the set of raw tables that change together."""
+    return f"{prefix}raw"
+
+
 def refresh_raw(
     spark: SparkSession,
-    source: str,
+    source: str | Database,
     target: str,
     prefix: str = "",
     on_violation: str = "fail",
@@ -110,9 +119,10 @@ def refresh_raw(
     text values are copied when the source holds them and ``optional`` is true.  Validation of keys,
     references, required columns and domains comes first.  Under 'report'
     the violation rows are written as ``<prefix>raw_violations`` beside the
-    raw tables.
+    raw tables.  All tables replace the earlier ones at once, so a stop or
+    failure leaves the earlier raw layer complete.
 
-    With ``land`` (the default for JDBC sources) each source table is read
+    With ``land`` (the default for databases) each source table is read
     once into a landing copy under the shared folder, and validation and
     conversion both read that copy, so they see the same moment of a live
     database.
@@ -121,36 +131,53 @@ def refresh_raw(
     stored bucketed on the order id in that many buckets.
     """
     _check_mode(on_violation)
+    live = isinstance(source, Database) or source.startswith("jdbc:")
     tables = validation.read_sources(spark, source, present_tables(spark, source) if optional else list(RAW_TABLES))
-    if land if land is not None else source.startswith("jdbc:"):
+    if live if land is None else land:
         landing = new_run_dir(spark, "landing")
         tables = {name: sinks.materialize(df, landing, name) for name, df in tables.items()}
+    # Taken before the orders are copied: one that changes meanwhile comes again with the next increment.
+    mark = tables["sales_order"].agg(F.max("updated_at").alias("mark")).first()["mark"]
     violations = validation.quarantine(tables)
     if on_violation == "fail":
         _fail_if_any(violations)
 
-    else:  # written first: an error in validation leaves the earlier tables as they are
-        sinks.write_table(violations, target, prefix + VIOLATIONS_TABLE)
+    copies = {name: conform(df, ALL_TABLES[name]) for name, df in tables.items()}
+    copies[MARK_TABLE] = spark.createDataFrame([(mark,)], "mark timestamp_ntz")
+    if on_violation == "report":
+        copies[VIOLATIONS_TABLE] = violations
+    buckets = {name: (order_buckets, column) for name, column in ORDER_ID_COLUMNS.items()} if order_buckets else {}
+    written = sinks.publish(copies, target, prefix, raw_layer(prefix), bucket_by=buckets)
+    return written.where(F.col("table_name").isin([prefix + name for name in tables]))
 
-    def copy(name: str) -> tuple[str, int]:
-        buckets = (order_buckets, ORDER_ID_COLUMNS[name]) if order_buckets and name in ORDER_ID_COLUMNS else None
-        stored = sinks.materialize(conform(tables[name], ALL_TABLES[name]), target, prefix + name, buckets)
-        return prefix + name, stored.count()
 
-    counts = spark.createDataFrame(sinks.run_concurrently(copy, list(tables)), "table_name string, rows bigint")
-    sinks.write_table(counts, target, prefix + WRITTEN_TABLE)
-    return counts
+def refresh_from_database(spark: SparkSession, source: Database, target: str, prefix: str = "", on_violation: str = "fail") -> DataFrame:
+    """Copy a live database into raw tables: rows, smallest and largest first column of each.
+
+    Large tables are read in ``source.ranges`` key ranges at once. A refused
+    sign-in, a lost connection or an unreadable table stops the job, and the
+    earlier raw tables stay.
+    """
+    refresh_raw(spark, source, target, prefix, on_violation)
+    found = None
+    for name, df in read_raw(spark, target, prefix).items():
+        key = F.col(ALL_TABLES[name].key).cast("long")
+        one = df.agg(F.count(F.lit(1)).alias("rows"), F.min(key).alias("first_id"), F.max(key).alias("last_id"))
+        one = one.select(F.lit(prefix + name).alias("table_name"), "*")
+        found = one if found is None else found.union(one)
+    return found
+
+
+def read_raw_table(spark: SparkSession, raw: str, name: str, prefix: str = "") -> DataFrame:
+    """One table of the raw layer, or ``raw_violations``."""
+    return sinks.read_published(spark, raw, prefix + name, raw_layer(prefix))
 
 
 def read_raw(spark: SparkSession, raw: str, prefix: str = "") -> dict[str, DataFrame]:
-    """The raw tables written by ``refresh_raw``, by source name (optional ones when present)."""
-    optional = [t for t in OPTIONAL_TABLES if source_has(spark, raw, prefix + t)]
-    if source_has(spark, raw, prefix + WRITTEN_TABLE):
-        # An optional table of an earlier source may still lie there; only the last refresh's count.
-        written = {r["table_name"] for r in sinks.read_table(spark, raw, prefix + WRITTEN_TABLE).collect()}
-        optional = [t for t in optional if prefix + t in written]
-    names = list(RAW_TABLES) + optional
-    return {name: sinks.read_table(spark, raw, prefix + name) for name in names}
+    """The raw tables of the last refresh, by source name (optional ones when present)."""
+    there = sinks.published_names(spark, raw, raw_layer(prefix))
+    names = list(RAW_TABLES) + [name for name in OPTIONAL_TABLES if prefix + name in there]
+    return {name: read_raw_table(spark, raw, name, prefix) for name in names}
 
 
 def build_and_store(
@@ -193,12 +220,24 @@ def refresh_star(
     return _counts(spark, {**staged, **stars}, prefix)
 
 
+def star_layer(prefix: str = "") -> str:
+    """Name of the set of reporting tables that change together."""
+    return prefix + sinks.CONSUMERS
+
+
+def publish_to_database(stars: Mapping[str, DataFrame], sink: Database, prefix: str = "") -> DataFrame:
+    """Publish exactly the six reporting tables to a database; what a reader finds there by name."""
+    spark = next(iter(stars.values())).sparkSession
+    database.publish({n: stars[n] for n in model.STAR_TABLES}, sink, prefix)
+    return database.filled_columns(spark, sink, [prefix + n for n in model.STAR_TABLES])
+
+
 def publish_star(stars: Mapping[str, DataFrame], sink: str, prefix: str = "") -> DataFrame:
     """Publish exactly the six reporting tables, together; (table_name, rows)."""
     missing = [n for n in model.STAR_TABLES if n not in stars]
     if missing:
         raise ValueError(f"cannot publish an incomplete star; missing {missing}")
-    return sinks.publish({n: stars[n] for n in model.STAR_TABLES}, sink, prefix)
+    return sinks.publish({n: stars[n] for n in model.STAR_TABLES}, sink, prefix, star_layer(prefix))
 
 
 def refresh_all(
@@ -227,7 +266,7 @@ def refresh_all(
 
 def star_census(spark: SparkSession, sink: str, prefix: str = "") -> DataFrame:
     """(table_name, rows, ok) of the six reporting tables as published in ``sink``."""
-    return sinks.published_census(spark, sink, [prefix + n for n in model.STAR_TABLES])
+    return sinks.published_census(spark, sink, [prefix + n for n in model.STAR_TABLES], star_layer(prefix))
 
 
 def read_source_table(spark: SparkSession, source: str, table: str, columns: list[str]) -> DataFrame:

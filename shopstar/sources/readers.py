@@ -5,7 +5,8 @@ A source is one of
 * a folder, holding one Parquet table per name, either as ``<name>.parquet``
   or as a directory ``<name>``;
 * ``catalog:<namespace>``, a namespace of the session catalog;
-* a JDBC URL (``jdbc:...``), read in parallel ranges of the table's key.
+* a ``Database`` (address, user, password, key ranges), or just its JDBC
+  address (``jdbc:...``).
 
 Only the requested columns are read, with the declared source types, so the
 scan prunes every other column and never touches the source for writing.
@@ -13,14 +14,15 @@ scan prunes every other column and never touches the source for writing.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar.contracts import ALL_TABLES
+from shopstar.sources.database import Database, table_names
+from shopstar.sources.database import read as read_database
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,40 +39,31 @@ def table_path(spark: SparkSession, source: str, table: str) -> str:
     return single if _path_exists(spark, single) else f"{base}/{table}"
 
 
-def source_has(spark: SparkSession, source: str, table: str) -> bool:
-    """Whether ``source`` holds ``table``; JDBC sources are asked by a read attempt."""
+def source_has(spark: SparkSession, source: str | Database, table: str) -> bool:
+    """Whether ``source`` holds ``table``; a database that cannot be reached raises."""
+    if isinstance(source, Database):
+        return table in table_names(spark, source)
+    if source.startswith("jdbc:"):
+        return source_has(spark, Database(source), table)
     if source.startswith("catalog:"):
         namespace = source[len("catalog:") :]
         return spark.catalog.tableExists(f"{namespace}.{table}" if namespace else table)
-    if source.startswith("jdbc:"):
-        try:
-            spark.read.format("jdbc").option("url", source).option("query", f"SELECT 1 FROM {table} WHERE 1 = 0").load()
-            return True
-        except Exception as error:
-            # Only the database's own "no such table" means absent; a lost connection must not.
-            if re.search(r"does(n't| not) exist|no such table|invalid object name|table or view not found", str(error), re.I):
-                return False
-            raise
     base = source.rstrip("/")
     return _path_exists(spark, f"{base}/{table}.parquet") or _path_exists(spark, f"{base}/{table}")
 
 
 def read_source(
     spark: SparkSession,
-    source: str,
+    source: str | Database,
     table: str,
     columns: Sequence[str] | None = None,
     schema: T.StructType | None = None,
-    jdbc_options: Mapping[str, str] | None = None,
-    jdbc_partitions: int | None = None,
 ) -> DataFrame:
     """Full scan of the chosen columns of one source table.
 
     ``schema`` declares the source types; when it is given only its fields
     are read.  ``columns`` picks and orders the output.  No row is filtered,
-    converted or de-duplicated.  A JDBC read with ``jdbc_partitions`` is
-    split into that many ranges of the table's key, whose bounds the
-    database computes.
+    converted or de-duplicated.
     """
     if schema is None and table in ALL_TABLES:
         schema = ALL_TABLES[table].source_schema()
@@ -78,17 +71,10 @@ def read_source(
         by_name = {f.name: f for f in schema.fields}
         schema = T.StructType([by_name[c] for c in columns])
 
-    if source.startswith("jdbc:"):
-        options = {"preferTimestampNTZ": "true", **dict(jdbc_options or {})}
-        key = ALL_TABLES[table].key if table in ALL_TABLES else None
-        if jdbc_partitions and key and "partitionColumn" not in options:
-            lower, upper = jdbc_key_bounds(spark, source, table, key, options)
-            if lower is not None:
-                options.update(jdbc_range_options(key, lower, upper, jdbc_partitions))
-        reader = spark.read.format("jdbc").option("url", source).option("dbtable", table)
-        for k, v in options.items():
-            reader = reader.option(k, v)
-        df = reader.load()
+    if isinstance(source, str) and source.startswith("jdbc:"):
+        source = Database(source)
+    if isinstance(source, Database):
+        df = read_database(spark, source, table, ALL_TABLES[table].key if table in ALL_TABLES else None)
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     elif source.startswith("catalog:"):
@@ -105,24 +91,3 @@ def read_source(
     if columns is not None:
         df = df.select(*columns)
     return df
-
-
-def jdbc_key_bounds(
-    spark: SparkSession, url: str, table: str, key: str, options: Mapping[str, str] | None = None
-) -> tuple[int | None, int | None]:
-    """Smallest and largest key of a JDBC table; the aggregate runs in the database."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("pushDownAggregate", "true")
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    row = reader.load().agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    return (None, None) if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
-
-
-def jdbc_range_options(key: str, lower: int, upper: int, partitions: int) -> dict[str, str]:
-    """Options for a JDBC read split into ``partitions`` ranges of ``key``."""
-    return {
-        "partitionColumn": key,
-        "lowerBound": str(lower),
-        "upperBound": str(upper),
-        "numPartitions": str(partitions),
-    }

@@ -65,11 +65,11 @@ def test_fail_mode_replaces_nothing(spark, folder):
     write_source(spark, src, small_source(spark, duplicate_order=True))
     raw = f"{folder}/raw"
     refresh.refresh_raw(spark, src, raw, on_violation="report")
-    before = rows_of(sinks.read_table(spark, raw, "sales_order"))
+    before = rows_of(refresh.read_raw_table(spark, raw, "sales_order"))
     with pytest.raises(refresh.RawValidationError) as failure:
         refresh.refresh_raw(spark, src, raw, on_violation="fail")
     assert ("sales_order", "primary_key", "entity_id", 2) in failure.value.summary
-    assert rows_of(sinks.read_table(spark, raw, "sales_order")) == before
+    assert rows_of(refresh.read_raw_table(spark, raw, "sales_order")) == before
 
 
 def test_report_mode_writes_rows_and_violations(spark, folder):
@@ -77,7 +77,7 @@ def test_report_mode_writes_rows_and_violations(spark, folder):
     write_source(spark, src, small_source(spark, duplicate_order=True))
     counts = dict(refresh.refresh_raw(spark, src, f"{folder}/raw", prefix="r_", on_violation="report").collect())
     assert counts["r_sales_order"] == 5
-    violations = sinks.read_table(spark, f"{folder}/raw", "r_raw_violations")
+    violations = refresh.read_raw_table(spark, f"{folder}/raw", "raw_violations", "r_")
     got = Counter((r["table_name"], r["rule"], r["column_name"]) for r in violations.collect())
     assert got[("sales_order", "primary_key", "entity_id")] == 2
     assert got[("sales_order_item", "foreign_key", "order_id")] == 1
@@ -117,6 +117,32 @@ def test_failed_publication_leaves_the_last_one_visible(spark, folder):
     assert census["fact_orders"] == (4, True)
 
 
+def test_stopped_refresh_keeps_the_whole_raw_layer(spark, folder):
+    tables = small_source(spark)
+    write_source(spark, f"{folder}/source", tables)
+    raw = f"{folder}/raw"
+    refresh.refresh_raw(spark, f"{folder}/source", raw, on_violation="report")
+    before = {name: rows_of(df) for name, df in refresh.read_raw(spark, raw).items()}
+    more = {name: df.union(df) for name, df in refresh.read_raw(spark, raw).items()}
+    more["sales_order"] = more["sales_order"].withColumn("status", F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.publish(more, raw, layer=refresh.raw_layer())
+    assert {name: rows_of(df) for name, df in refresh.read_raw(spark, raw).items()} == before
+
+
+def test_incremental_refresh_follows_a_full_one(spark, folder):
+    tables = small_source(spark)
+    write_source(spark, f"{folder}/source", tables)
+    raw = f"{folder}/raw"
+    refresh.refresh_raw(spark, f"{folder}/source", raw, on_violation="report")
+    assert incremental.stored_mark(spark, raw) == T0 + dt.timedelta(days=900)
+    later = tables["sales_order"].withColumn("status", F.when(F.col("entity_id") == 4, "closed").otherwise(F.col("status")))
+    later.write.mode("overwrite").parquet(f"{folder}/source/sales_order.parquet")
+    incremental.refresh_orders(spark, f"{folder}/source", raw)
+    found = {r["entity_id"]: r["status"] for r in refresh.read_raw(spark, raw)["sales_order"].collect()}
+    assert found == {1: "complete", 2: "complete", 3: "complete", 4: "closed"}
+
+
 def test_incremental_refresh_equals_a_full_extract(spark, folder):
     src = f"{folder}/source"
     tables = small_source(spark)
@@ -125,10 +151,11 @@ def test_incremental_refresh_equals_a_full_extract(spark, folder):
     raw = f"{folder}/raw"
     old = tables["sales_order"].where(F.col("updated_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     ids = old.select(F.col("entity_id").alias("__id"))
-    sinks.write_table(conform(old, RAW_TABLES["sales_order"]), raw, "sales_order")
+    copies = {"sales_order": conform(old, RAW_TABLES["sales_order"])}
     for name, key in (("sales_order_address", "parent_id"), ("sales_order_item", "order_id")):
         kept = tables[name].join(ids, F.col(key) == F.col("__id"), "left_semi")
-        sinks.write_table(conform(kept, RAW_TABLES[name]), raw, name)
+        copies[name] = conform(kept, RAW_TABLES[name])
+    sinks.publish(copies, raw, layer=refresh.raw_layer())
     merged = incremental.refresh_orders(spark, src, raw, since=cutoff)
     first = {name: rows_of(merged[name]) for name in incremental.ORDER_TABLES}
     for name in incremental.ORDER_TABLES:

@@ -1,8 +1,10 @@
 """Sinks and row-count laws (inputs made up for the tests)."""
 
+import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstar.operators import joins, keys
@@ -34,6 +36,35 @@ def test_republishing_leaves_visible_tables_equal(spark):
     assert {n: rows_of(sinks.read_published(spark, sink, n)) for n in stars} == visible
 
 
+@pytest.mark.parametrize("sink", ["folder", "catalog:reports"])
+def test_only_the_latest_copy_stays(spark, sink):
+    if sink == "folder":
+        sink = tempfile.mkdtemp(prefix="shopstar-pub-")
+    else:
+        spark.sql("CREATE DATABASE IF NOT EXISTS reports")
+    for n in (5, 3, 4):
+        one, two = spark.range(n).toDF("id"), spark.range(n * 2).toDF("id")
+        written = sinks.publish({"one": one, "two": two}, sink, prefix="t_")
+        assert dict(written.collect()) == {"t_one": n, "t_two": n * 2}
+        assert rows_of(sinks.read_published(spark, sink, "t_one")) == rows_of(one)
+        if sink.startswith("catalog:"):
+            assert rows_of(spark.table("reports.t_two")) == rows_of(two)
+            assert spark.table("reports.t_two_slots").count() == n * 2
+        else:
+            assert spark.read.parquet(f"{sink}/t_two").count() == n * 2
+    sinks.publish({"one": spark.range(1).toDF("id")}, sink, prefix="t_")
+    census = [tuple(r) for r in sinks.published_census(spark, sink, ["t_one", "t_two"]).collect()]
+    assert census == [("t_one", 1, True), ("t_two", 0, False)]
+
+
+def test_census_counts_the_tables_themselves(spark):
+    sink = tempfile.mkdtemp(prefix="shopstar-pub-")
+    sinks.publish({"one": spark.range(2).toDF("id"), "two": spark.range(2).toDF("id")}, sink)
+    os.rename(f"{sink}/two", f"{sink}/moved")
+    census = [tuple(r) for r in sinks.published_census(spark, sink, ["one", "two"]).collect()]
+    assert census == [("one", 2, True), ("two", 0, False)]
+
+
 def test_census_of_an_empty_sink(spark):
     sink = tempfile.mkdtemp(prefix="shopstar-empty-")
     got = [tuple(r) for r in sinks.published_census(spark, sink, ["a", "b"]).collect()]
