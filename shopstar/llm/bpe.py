@@ -13,16 +13,17 @@ symbols and an end-of-word suffix. Null texts count as empty and have no ids.
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 import json
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopstar.llm.tables import map_batches, read_table, tokenizer_file
 from shopstar.llm.words import small_batches, text_bytes
@@ -31,7 +32,10 @@ from shopstar.llm.words import small_batches, text_bytes
 REMEMBERED_WORDS = 300_000
 #: Above this many parts a heap finds the smallest rank.
 SCANNED_PARTS = 200
-_NO_RANK = 1 << 60
+#: A pair's rank stands above the id of the merged token in one integer.
+_ID_BITS = 32
+_NO_RANK = 1 << 62
+_TOKEN = (1 << _ID_BITS) - 1
 
 
 def byte_symbols() -> list[str]:
@@ -57,7 +61,7 @@ class Vocabulary:
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+            self.merges[ids[left], ids[right]] = rank << _ID_BITS | ids[left + right]
         symbols = byte_symbols()
         self.inner = [ids[s] for s in symbols]
         self.last = [ids[s + self.suffix] for s in symbols]
@@ -71,39 +75,35 @@ class Vocabulary:
         if len(parts) > SCANNED_PARTS:
             return self._merge_long(parts)
         find = self.merges.get
-        none = (_NO_RANK, 0)
-        ranks = [find(pair, none) for pair in zip(parts, parts[1:])]
-        while ranks:
-            best = min(ranks)
-            if best[0] == _NO_RANK:
-                break
+        ranks = [find(pair, _NO_RANK) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) != _NO_RANK:
             at = ranks.index(best)
-            parts[at : at + 2] = [best[1]]
+            parts[at : at + 2] = [best & _TOKEN]
             del ranks[at]
             if at < len(ranks):
-                ranks[at] = find((parts[at], parts[at + 1]), none)
+                ranks[at] = find((parts[at], parts[at + 1]), _NO_RANK)
             if at:
-                ranks[at - 1] = find((parts[at - 1], parts[at]), none)
+                ranks[at - 1] = find((parts[at - 1], parts[at]), _NO_RANK)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         alive: list[int | None] = list(parts)
-        heap: list[tuple[int, int, int, int]] = []
+        heap: list[tuple[int, int, int]] = []
 
         def offer(left: int, right: int) -> None:
             if left >= 0 and right < len(alive) and (found := self.merges.get((alive[left], alive[right]))):
-                heapq.heappush(heap, (found[0], left, right, found[1]))
+                heapq.heappush(heap, (found, left, right))
 
         for left in range(len(parts) - 1):
             offer(left, left + 1)
         while heap:
-            rank, left, right, merged = heapq.heappop(heap)
+            found, left, right = heapq.heappop(heap)
             if alive[left] is None or alive[right] is None or after[left] != right:
                 continue
-            if self.merges.get((alive[left], alive[right])) != (rank, merged):
+            if self.merges.get((alive[left], alive[right])) != found:
                 continue
-            alive[left], alive[right] = merged, None
+            alive[left], alive[right] = found & _TOKEN, None
             after[left] = after[right]
             if after[right] < len(alive):
                 before[after[right]] = left
@@ -111,25 +111,40 @@ class Vocabulary:
             offer(left, after[left])
         return [p for p in alive if p is not None]
 
-    def encode_part(self, text: str) -> list[int]:
-        """Ids of a text without special tokens; case is folded character by character."""
-        text = "".join(c.lower() for c in unicodedata.normalize("NFC", text))
-        return [i for word in self.words.findall(text) for i in self.merge(word.encode())]
+    def words_of(self, text: str) -> list[str]:
+        """The words of a text without special tokens; case is folded character by character."""
+        if not text.isascii():
+            text = "".join(c.lower() for c in unicodedata.normalize("NFC", text))
+        return self.words.findall(text.lower() if text.isascii() else text)
 
 
-class _Words(dict):
-    """Ids of white-space separated chunks as little-endian bytes, found on first use."""
+class _Remembered(dict):
+    """Results by their short keys; it starts anew when it is full."""
+
+    def keep(self, key: bytes | str, value: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(key) < 100:
+            self[key] = value
+        return value
+
+
+class _Words(_Remembered):
+    """Ids of white-space separated chunks as little-endian bytes, found on first use.
+
+    The words of a chunk are remembered, too, as they return beside other punctuation.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.single = _Remembered()
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = np.array(self.vocabulary.encode_part(chunk.decode()), "<u4").tobytes()
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(chunk) < 100:
-            self[chunk] = ids
-        return ids
+        return self.keep(chunk, b"".join(map(self._word, self.vocabulary.words_of(chunk.decode()))))
+
+    def _word(self, word: str) -> bytes:
+        ids = self.single.get(word)
+        return ids if ids is not None else self.single.keep(word, array("I", self.vocabulary.merge(word.encode())).tobytes())
 
 
 @functools.lru_cache(maxsize=2)
@@ -137,15 +152,31 @@ def _words(source: str) -> _Words:
     return _Words(Vocabulary(source))
 
 
-def _encode_text(text: bytes, words: _Words) -> bytes:
+class _Spellings(_Remembered):
+    """The decoded text of a chunk's id bytes, found on first use."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.tokens = vocabulary.tokens
+
+    def __missing__(self, ids: bytes) -> bytes:
+        return self.keep(ids, " ".join(map(self.tokens.__getitem__, array("I", ids))).encode())
+
+
+@functools.lru_cache(maxsize=2)
+def _spellings(source: str) -> _Spellings:
+    return _Spellings(_words(source).vocabulary)
+
+
+def _encode_chunks(text: bytes, words: _Words) -> list[bytes]:
+    """The ids of each white-space separated chunk and of each special token, as bytes."""
     if b"<|" not in text:
-        return b"".join(map(words.__getitem__, text.split()))
+        return list(map(words.__getitem__, text.split()))
     out, at, decoded = [], 0, text.decode()
     for found in words.vocabulary.special.finditer(decoded):
         out += map(words.__getitem__, decoded[at : found.start()].encode().split())
         out.append(np.array([words.vocabulary.specials[found[0]]], "<u4").tobytes())
         at = found.end()
-    return b"".join([*out, *map(words.__getitem__, decoded[at:].encode().split())])
+    return [*out, *map(words.__getitem__, decoded[at:].encode().split())]
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:
@@ -167,7 +198,7 @@ def encode(texts: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col:
         words = _words(source.value)
         for batch in batches:
             for part in small_batches([batch]):
-                yield {"id": part["id"], "ids": id_lists([_encode_text(x, words) for x in text_bytes(part["text"])])}
+                yield {"id": part["id"], "ids": id_lists([b"".join(_encode_chunks(x, words)) for x in text_bytes(part["text"])])}
 
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -177,7 +208,7 @@ def encode(texts: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col:
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
     """Add the text of every id list: its tokens joined by one space, special tokens included.
 
-    Null lists decode to an empty text.
+    A column called ``name`` is replaced. Null lists decode to an empty text.
     """
     with open(vocabulary, encoding="utf-8") as file:
         source = encoded.sparkSession.sparkContext.broadcast(file.read())
@@ -194,30 +225,38 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", name: str
     return map_batches(rows, f"{_ddl(rows)}, {name} string", convert)
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+def digests(texts: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode and decode every whole text in one pass and return what identifies the results.
 
+    The columns are ``id_col``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian unsigned
+    32-bit integers) and ``decoded_sha256`` (of the decoded text in UTF-8). Null texts count as empty.
+    """
+    with open(vocabulary, encoding="utf-8") as file:
+        source = texts.sparkSession.sparkContext.broadcast(file.read())
 
-@F.arrow_udf(T.BinaryType())
-def _as_bytes(ids: pa.Array) -> pa.Array:
-    offsets = np.asarray(ids.offsets).astype(np.int64)
-    values = np.asarray(ids.values).astype("<i4")[offsets[0] : offsets[-1]]
-    starts = ((offsets - offsets[0]) * 4).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts), pa.py_buffer(values)])
+    def convert(batches):
+        words, spelled = _words(source.value), _spellings(source.value)
+        for batch in batches:
+            for part in small_batches([batch]):
+                chunks = [_encode_chunks(x, words) for x in text_bytes(part["text"])]
+                ids = [b"".join(x) for x in chunks]
+                yield {
+                    "id": part["id"],
+                    "n_tokens": [len(x) // 4 for x in ids],
+                    "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
+                    "decoded_sha256": [hashlib.sha256(b" ".join(map(spelled.__getitem__, filter(None, x)))).hexdigest() for x in chunks],
+                }
 
+    rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    found = map_batches(rows, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", convert)
+    return found.withColumnRenamed("id", id_col)
 
-def id_bytes(ids: str | Column) -> Column:
-    """An id list as little-endian unsigned 32-bit integers, for digests and binary files."""
-    return _as_bytes(F.coalesce(F.col(ids) if isinstance(ids, str) else ids, F.array().cast("array<int>")))
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
 def document_tokens(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    path = vocabulary or tokenizer_file("word_bpe_49k.json")
-    encoded = encode(read_table(spark, source, "documents"), path)
-    return decode(encoded, path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return digests(read_table(spark, source, "documents"), vocabulary or tokenizer_file("word_bpe_49k.json"))

@@ -40,6 +40,17 @@ def test_encoding_equals_the_tokenizers_library(docs):
         assert row["decoded"] == known.decode(ids, skip_special_tokens=False)
 
 
+def test_token_digests_equal_the_tokenizers_library(docs):
+    path = tokenizer_file("word_bpe_49k.json")
+    known = Tokenizer.from_file(path)
+    found = {r["doc_id"]: tuple(r)[1:] for r in bpe.digests(docs, path).collect()}
+    for i, text in enumerate(TEXTS):
+        ids = known.encode(text or "", add_special_tokens=False).ids
+        decoded = known.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4").tobytes(), decoded.encode())]
+        assert found[i] == (len(ids), *digests)
+
+
 def test_fingerprints_combine_in_any_order():
     text = os.urandom(200_000)
     whole = exact_dedup.fingerprint(text)
