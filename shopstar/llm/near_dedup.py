@@ -1,13 +1,14 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles, and a document's sketch is its ``SKETCH`` smallest values.
-Equal sets are merged first. Inverted lists over short runs of neighbouring sketch values then
-bring together documents whose sketches overlap: similar documents miss few values, so they share
-a run, while a common passage rarely fills one. Runs are so short that similar sets which fit into
-their sketches always share one, and larger ones fail to with a chance below ``MISSED``. Parity bits of the full sets, which bound the
-difference of two sets from below, drop most other pairs while a list is read. The rest are
-screened by the similarity that the sketch of their union estimates, and confirmed on the full
-shingle sets.
+Equal sets are merged first. Inverted lists over single sketch values then bring together documents
+whose sketches overlap. Similar documents share so many values that they must have one among their
+rarest in common, so each document is listed under those only: a text of its own is listed nowhere,
+and a common passage brings nobody together unless it makes up most of a text. Sets that fit into
+their sketches never lose a similar one this way; larger ones do with a chance below ``MISSED``.
+Parity bits of the full sets, which bound the difference of two sets from below, drop most other
+pairs while a list is read. The rest are screened by the similarity that the sketch of their union
+estimates, and confirmed on the full shingle sets.
 
 Long lists are not multiplied out. Each is compared with its best connected document first, which
 joins most copies of one text; afterwards only documents that are still apart from the largest
@@ -18,6 +19,7 @@ one component could not change the result.
 from __future__ import annotations
 
 import functools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from shopstar.llm.tables import map_batches, read_table, stored
 from shopstar.llm.words import hash_words, small_batches, text_bytes, windows
 
 SKETCH = 64
-#: Chance, at most, that cut sketches of two sets at the threshold share no run.
+#: Chance, at most, that cut sketches of two sets at the threshold share fewer values than expected.
 MISSED = 1e-6
 #: Standard deviations by which a sketch's estimate may fall below the threshold.
 SLACK = 5
@@ -49,32 +51,23 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     return out
 
 
-def _chance_of_no_run(length: int, share: float) -> float:
-    """Chance that ``SKETCH`` values, each shared with this probability, hold no shared run of a length."""
-    ending = np.eye(1, length)[0]  # by the number of shared values at the end so far
-    for _ in range(SKETCH):
-        ending = np.append((1 - share) * ending.sum(), share * ending[:-1])
-    return float(ending.sum())
-
-
 @functools.cache
-def _run_length(n_shingles: int, percent: int) -> int:
-    """Length of the runs that a set of this size shares with every similar set of at least its size."""
-    if 100 * n_shingles >= percent * (SKETCH + 1):  # a similar set may not fit into its sketch
-        return max((r for r in range(2, SKETCH) if _chance_of_no_run(r, percent / 100) <= MISSED), default=1)
-    lengths = []
-    for shared in range(1, n_shingles + 1):
-        differ = shared * (100 - percent) // percent
-        if 2 * (n_shingles - shared) <= differ:
-            # The values in which the sets differ cut the shared ones into one piece more at most.
-            lengths.append(-(-shared // (differ + 1)))
-    return min(lengths)
+def _least_shared(n_shingles: int, percent: int) -> int:
+    """How many sketch values a set of this size shares with every similar set, at least."""
+    if 100 * n_shingles < percent * (SKETCH + 1):  # it and all similar sets fit into their sketches
+        return -(-n_shingles * percent // 100)
+    # Each value in the sketch of the union is a shared one with at least this probability.
+    share, chance = percent / 100, 0.0
+    for shared in range(SKETCH + 1):
+        chance += math.comb(SKETCH, shared) * share**shared * (1 - share) ** (SKETCH - shared)
+        if chance > MISSED:
+            return shared
+    return SKETCH
 
 
-@functools.cache
-def _run_lengths(n_shingles: int, percent: int) -> tuple[int, ...]:
-    """Lengths at which a set of this size may meet similar ones: those of all smaller partners and its own."""
-    return tuple(sorted({_run_length(n, percent) for n in range(-(-n_shingles * percent // 100), n_shingles + 1)}))
+def listed_values(n_shingles: int, percent: int) -> int:
+    """How many of its rarest sketch values a set lists: similar sets have one of these in common."""
+    return min(n_shingles, SKETCH) - _least_shared(n_shingles, percent) + 1
 
 
 def parity_bits(values: np.ndarray) -> np.ndarray:
@@ -87,13 +80,6 @@ def parity_bits(values: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def run_keys(sketch: np.ndarray, n_shingles: int, percent: int) -> np.ndarray:
-    """Hashes of the runs of a sketch, at the lengths that similar sets may use."""
-    # Beyond twice the sketch all partners are cut, too, and use one length.
-    keys = [windows(sketch, r) for r in _run_lengths(min(n_shingles, 2 * SKETCH * 100 // percent), percent) if len(sketch) >= r]
-    return np.concatenate(keys) if keys else sketch[:0]
-
-
 def _lists(values: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)))
@@ -208,14 +194,15 @@ def near_duplicates(
         sketched.where("n > 0").groupBy(*own).agg(F.min("id").alias("node"), F.first("sketch").alias("sketch"), F.first("bits").alias("bits")).where("node is not null")
     )
 
-    def keys(batches):
-        for batch in batches:
-            sketches = [np.asarray(x.values).view(np.uint64) for x in batch["sketch"]]
-            found = [run_keys(x, n, percent) for x, n in zip(sketches, batch["n"].to_pylist())]
-            at = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield {"key": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64), "node": batch["node"].take(pa.array(at))}
-
-    listed = map_batches(classes.select("node", "n", "sketch"), f"key long, node {kind}", keys)
+    # Values that no other sketch holds come first in the order of rarity, so most texts list nothing.
+    values = classes.select("node", "n", F.explode("sketch").alias("key"))
+    lengths = values.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    common = values.join(lengths, "key").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("common"))
+    rarest = F.array(*[F.lit(listed_values(n, percent)) for n in range(1, SKETCH + 1)])
+    held = F.least("n", F.lit(SKETCH)).cast("int")
+    slots = F.element_at(rarest, held) - (held - F.size("common"))
+    listed = common.withColumn("slots", slots).where("slots > 0")
+    listed = listed.select("node", F.explode(F.slice("common", F.lit(1), F.col("slots"))).alias("value")).select("node", "value.key")
     lengths = listed.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     listed = stored(listed.join(lengths, "key").join(classes.select("node", "n", "bits"), "node"))
 
