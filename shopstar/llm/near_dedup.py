@@ -37,7 +37,7 @@ SLACK = 5
 #: 64-bit words of the parity bits that bound the difference of two sets.
 PARITY_WORDS = 4
 #: Comparisons with one document that share a task, about.
-COMPARED_TOGETHER = 2_000
+COMPARED_TOGETHER = 250
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:

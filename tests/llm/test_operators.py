@@ -150,6 +150,26 @@ def test_surrogates_are_consistent_and_keep_their_format(spark):
     assert found[3:] == texts[3:]
 
 
+def test_people_stay_apart_and_keep_title_script_and_gender(spark):
+    # Invented names; thirty men share a surname, and short names leave few to choose from.
+    firsts = [f"{a}{b}" for a in ("John", "Bo", "Al", "Ed", "Jo") for b in ("", "n", "m", "r", "st", "lf")]
+    texts = [f"Mr {first} Smith" for first in firsts] + ["Dr John Smith", "Mr. John Smith", "Ms Eve Smith", "Г-н Иван Петров", "Г-жа Юлий Петров"]
+    rows = spark.createDataFrame([(i, text, "own", 1, None) for i, text in enumerate(texts)], "doc_id long, text string, _id string, _row int, _print int")
+    found = surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect()
+    people = [r["text"].split(" ") for r in found]
+    assert len({tuple(p[1:]) for p in people[:30]}) == 30 and {p[2] for p in people[:33]} == {people[0][2]} != {"Smith"}
+    assert people[30] == ["Dr", *people[0][1:]] and people[31] == ["Mr.", *people[0][1:]]
+    assert all(not p[1].endswith("a") for p in people[:32]) and people[32][1].endswith("a")
+    assert re.fullmatch(r"[А-Яа-яё]+[^а] [А-Яа-яё]+", " ".join(people[33][1:])) and people[34][1].endswith("а")
+    assert {(r["_id"], r["_row"], r["_print"], r["n_replaced"]) for r in found} == {("own", 1, None, 1)}
+
+
+@pytest.mark.parametrize("text", ["x@a" + ".ab" * 330_000, "x" * 1_000_000, "a@" * 300_000, "+1 " * 300_000, "Mr A" + "a" * 1_000_000, "1.1." * 250_000, "AB12 " * 200_000])
+def test_long_texts_of_any_shape_run_through(spark, text):
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert len(surrogates.replace_personal_data(rows, "key").first()["text"]) > 100_000
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (700, 6))  # few values, so many ties
