@@ -20,7 +20,9 @@ from shopstar.llm.words import small_batches, text_bytes
 
 _HIDDEN = "script|style|noscript|template|title|textarea|select|option|button|iframe|object|svg|math"
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>(?:.*?</\1\s*>|.*\Z)"
+    # An element that closes itself hides nothing but itself.
+    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b[^>]*/>|<(?:{_HIDDEN})(?:\s[^>]*[\s"'])?/>"""
+    rf"|<({_HIDDEN})\b[^>]*>(?:.*?</\1\s*>|.*\Z)"
     r"""|<(/?)([a-z][a-z0-9-]*)((?:[^<>"']+|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
@@ -31,11 +33,15 @@ CONTAINERS = {
 }
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "pre", "blockquote", "hr", "figcaption", "caption", "summary", "address", "head", "html"}
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names of what stands beside an article, alone or with a further part, as in ``ad-slot``.
 _ASIDE_NAME = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|"""
-    r"""subscribe|sidebar|side-bar|nav\w*|menu|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|social|related|widget|contentinfo|complementary|search)\b""",
+    r"(?:site-|page-)?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side-bar|"
+    r"nav\w*|menu|breadcrumbs?|footer|masthead|share|social|widget|contentinfo|complementary|search)(?:[-_].*)?",
     re.I,
 )
+#: Names of what often holds articles of its own, such as one for each comment.
+_OTHERS_NAME = re.compile(r"(?:comments?|replies|disqus|related)(?:[-_].*)?", re.I)
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his i in is it its not of on or that the their they this to was "
@@ -61,10 +67,16 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
+def _named(pattern: re.Pattern, attributes: str) -> bool:
+    """Whether a whole class name, id or role matches, so ``has-sidebar`` is no sidebar."""
+    return any(pattern.fullmatch(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
+
+
 def page_blocks(page: str) -> list[tuple[Block, str]]:
     """Blocks of a page in order, each with its text; blank blocks are left out."""
     blocks, block, at, in_link = [], Block(), 0, False
-    open_tags: list[tuple[str, bool, bool]] = []  # name, aside, main: as inherited by what is inside
+    # Name, whether its tag or a name around it tells that it stands beside the article, and main: as inherited.
+    open_tags: list[tuple[str, bool, bool, bool]] = []
 
     def add(text: str) -> None:
         if text:
@@ -87,11 +99,16 @@ def page_blocks(page: str) -> list[tuple[Block, str]]:
                     while open_tags.pop()[0] != name:
                         pass
             elif name in CONTAINERS and not tag[4].endswith("/"):
-                _, aside, main = open_tags[-1] if open_tags else ("", False, False)
-                aside |= name in ASIDE or name == "header" and not main or name != "body" and bool(_ASIDE_NAME.search(tag[4]))
-                open_tags.append((name, aside, main or name in ("article", "main")))
-            _, aside, main = open_tags[-1] if open_tags else ("", False, False)
-            block, in_link = Block(aside=aside, main=main), False
+                _, beside, named, main = open_tags[-1] if open_tags else ("", False, False, False)
+                beside |= name in ASIDE or name == "header" and not main or name != "body" and _named(_OTHERS_NAME, tag[4])
+                if name == "main" or name == "article":  # the name of a wrapper does not overrule these
+                    named, main = False, True
+                elif name != "body":
+                    named |= _named(_ASIDE_NAME, tag[4])
+                open_tags.append((name, beside, named, main))
+            _, beside, named, main = open_tags[-1] if open_tags else ("", False, False, False)
+            own = name not in CONTAINERS and not tag[2] and (_named(_ASIDE_NAME, tag[4]) or _named(_OTHERS_NAME, tag[4]))
+            block, in_link = Block(aside=beside or named or own, main=main), False
     add(page[at:])
     blocks.append(block)
     return [(b, text) for b in blocks if (text := b.text())]

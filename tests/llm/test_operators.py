@@ -249,6 +249,23 @@ def test_main_text():
     assert html_text.main_text("") == ""
 
 
+ARTICLE = "This is the text of an article that is long enough for the rules to decide on it."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar"><article><p>{ARTICLE}</p></article></div>',
+    f'<div class="single no-comments"><p>{ARTICLE}</p></div>',
+    f'<main class="search-results"><p>{ARTICLE}</p></main>',
+    f'<div class="sidebar-left"><article><p>{ARTICLE}</p></article></div>',
+    f'<svg/><p>{ARTICLE}</p><svg width=5/>',
+    f'<article><p>{ARTICLE}</p><p class="ad">{ARTICLE} Buy it now.</p><svg><text>x</text></svg></article>',
+    f'<article><p>{ARTICLE}</p></article><section id="comments"><article><p>{ARTICLE} I think so, too.</p></article></section>',
+    f'<body class="nav-open"><div><a href="/">Home</a></div><div><p>{ARTICLE}</p></div><div class=ad-slot><p>{ARTICLE} Ad.</p></div></body>',
+])
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    assert html_text.main_text(page) == ARTICLE
+
+
 @pytest.mark.parametrize("apply", [exact_dedup.exact_groups, near_dedup.near_duplicates, passages.remove_repeats,
                                    lambda d: packing.pack(d, tokenizer_file("byte_bpe_50k.json")),
                                    lambda d: surrogates.replace_personal_data(d, "key")])
