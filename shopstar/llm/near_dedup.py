@@ -232,13 +232,16 @@ def near_duplicates(
     links = stored(_confirmed(_estimated(pairs, classes, percent), sets, percent))
 
     labels = components(links)
-    placed = listed.join(labels, "node", "left").selectExpr("key", "node", "n", "bits", "coalesce(component, node) as component")
+    # Two documents may share many lists; only the first of these compares them.
+    own_keys = listed.groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    placed = listed.join(own_keys, "node").join(labels, "node", "left")
+    placed = placed.selectExpr("key", "node", "n", "bits", "keys", "coalesce(component, node) as component")
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")
     )
     apart = placed.join(largest.where("parts > 1").selectExpr("key", "most.component as largest"), "key").where("component <> largest")
-    rest = placed.selectExpr("key", "node as other", "n as other_n", "bits as other_bits", "component as other_component")
-    pairs = apart.join(rest, "key").where(f"component <> other_component and {alike}")
+    rest = placed.selectExpr("key", "node as other", "n as other_n", "bits as other_bits", "keys as other_keys", "component as other_component")
+    pairs = apart.join(rest, "key").where(f"component <> other_component and {alike} and key = array_intersect(keys, other_keys)[0]")
     pairs = pairs.selectExpr("least(node, other) as a", "greatest(node, other) as b").distinct()
     more = _confirmed(_estimated(pairs, classes, percent), sets, percent)
     labels = components(links.union(more))
