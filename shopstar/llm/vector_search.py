@@ -118,7 +118,7 @@ def _packed(rows: DataFrame, group: str, with_tree: bool) -> DataFrame:
             {
                 group: table[group][:1],
                 "ids": [ids[order].astype("<i8").tobytes()],
-                "vectors": [vectors[order].astype("<i4").tobytes()],
+                "vectors": [vectors[order].astype("<i8").tobytes()],
                 "nodes": [np.array(nodes, "<i4").tobytes()],
             }
         )
@@ -131,15 +131,19 @@ def top_inner_products(
 ) -> DataFrame:
     """The ``k`` greatest inner products of every query row with all other rows.
 
-    ``vector_col`` holds arrays of whole numbers, all of one length; rows with a null id, a null
+    ``vector_col`` holds arrays of whole numbers; a shorter one counts as filled up with zeros, and
+    the products have to fit into 64 bits. Rows with a null id, a null
     array or a null component take no part. A query never finds rows with its own id; rows that
     repeat an id count once (the first by value). Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller id. Fewer than ``k`` candidates give fewer
     rows.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"), is_query.alias("asks"))
     rows = rows.where("id is not null and vector is not null and not exists(vector, x -> x is null)")
     rows = stored(rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
+    narrow, wide = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if narrow != wide:
+        rows = rows.withColumn("vector", F.expr(f"concat(vector, array_repeat(0L, {wide} - size(vector)))"))
     shards = rows.count() // SHARD_ROWS + 1
     blocks = rows.where("asks").count() // QUERY_ROWS + 1
     trees = stored(_packed(rows.withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards}L)")), "shard", True))
@@ -156,10 +160,10 @@ def top_inner_products(
                     if found:
                         yield pa.RecordBatch.from_pydict(found.rows())
                     ids = np.frombuffer(row["query_ids"], "<i8")
-                    asked = np.frombuffer(row["queries"], "<i4").reshape(len(ids), -1).astype(np.int64)
+                    asked = np.frombuffer(row["queries"], "<i8").reshape(len(ids), -1)
                     block, found = row["block"], _Search(ids, asked, k)
                 ids = np.frombuffer(row["ids"], "<i8")
-                held = np.frombuffer(row["vectors"], "<i4").reshape(len(ids), -1).astype(np.int64)
+                held = np.frombuffer(row["vectors"], "<i8").reshape(len(ids), -1)
                 found.visit(ids, held, np.frombuffer(row["nodes"], "<i4").reshape(-1, 4).tolist())
         if found:
             yield pa.RecordBatch.from_pydict(found.rows())
@@ -173,6 +177,6 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     vectors = read_table(spark, source, "embeddings").selectExpr(
         "vec_id",
         "if(exists(embedding, x -> isnan(x) or abs(x) = double('infinity')), null, "
-        "transform(embedding, x -> cast(floor(256 * cast(x as double)) as int))) as vector",
+        "transform(embedding, x -> cast(floor(256 * cast(x as double)) as long))) as vector",
     )
     return top_inner_products(vectors, F.expr("vec_id % 50 = 0"))

@@ -183,6 +183,12 @@ def test_search_equals_brute_force(spark):
     assert {tuple(r) for r in vector_search.top_inner_products(table, F.expr("vec_id % 100 = 0")).collect()} == expected
 
 
+def test_search_takes_large_values_and_uneven_lengths(spark):
+    vectors = {0: [3_000_000_000, 1], 1: [2, 5, 7], 2: [-1], 3: [1, 1]}
+    found = vector_search.top_inner_products(spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>"), F.expr("vec_id = 0"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 1, 6_000_000_005), (0, 2, 3, 3_000_000_001), (0, 3, 2, -3_000_000_000)]
+
+
 def test_lexicon_tolerates_one_edit():
     lexicon = toxicity.Lexicon(("loser", "idiot", "lowei*"))
     words = ["loser", "losr", "l0ser", "idioot", "loweiung", "closet", "lose", "table"]
