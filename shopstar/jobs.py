@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstar.contracts import DEFAULT_ATTRIBUTES, DEFAULT_COLLATION, RAW_TABLES
 from shopstar.functions import columns as fx
 from shopstar.operators import joins, quality
 from shopstar.operators.keys import with_surrogate_key
 from shopstar.plans import extract as ex
-from shopstar.plans import model, refresh, reports, sales, validation
+from shopstar.plans import customers, model, refresh, reports, sales, validation
 from shopstar.plans import staging as stg
 from shopstar.plans import star
 from shopstar.session import new_run_dir
@@ -589,6 +590,46 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     return sales.product_abc_classes(ex.read_source(spark, source, "sales_order_item"), _prices(spark, source))
 
 
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, buyers and subtotal by year, account type and region, with all subtotals."""
+    return sales.sales_cube(stg_orders(spark, source))
+
+
+def category_names(spark: SparkSession, source: str) -> DataFrame:
+    """Each category's name and its named path, from a source that holds category texts."""
+    return reports.category_names(extract_category(spark, source), extract_category_varchar(spark, source))
+
+
+def category_sales_report(spark: SparkSession, source: str, names: DataFrame | None = None) -> DataFrame:
+    """Orders and revenue per category and year; ``names`` replaces the names that the source holds."""
+    return sales.category_sales_report(
+        ex.read_source(spark, source, "sales_order_item"),
+        _prices(spark, source),
+        ex.read_source(spark, source, "sales_order", ["entity_id", "created_at"]),
+        extract_category_product(spark, source),
+        reports.category_subtrees(extract_category(spark, source)),
+        category_names(spark, source) if names is None else names,
+    )
+
+
+# --- customers over time -------------------------------------------------------
+
+
+def account_type_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's account types over time, with the orders placed while each held."""
+    links = T.StructType.fromDDL("customer_id long, parent_customer_id long, created_at timestamp_ntz")
+    return customers.account_type_history(
+        ex.read_source(spark, source, "customer_entity", ["entity_id"]),
+        ex.read_source(spark, source, "cminds_multiuseraccounts_subaccount", schema=links),
+        ex.read_source(spark, source, "sales_order", ["customer_id", "created_at", "subtotal"]),
+    )
+
+
+def reorder_probability(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each customer was to order again within 90 days, and whether they did."""
+    return customers.reorder_probability(ex.read_source(spark, source, "sales_order", ["customer_id", "created_at"]))
+
+
 # --- sources, sinks and refreshes -------------------------------------------
 
 

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstar.contracts import DEFAULT_ATTRIBUTES, DEFAULT_COLLATION, AttributeIds
 from shopstar.functions.columns import count_if, text_as_number, to_whole
 from shopstar.operators.graph import ancestors
+from shopstar.operators.joins import flag_exists
+from shopstar.plans.staging import stg_categories
 from shopstar.session import checkpoint_root
 
 
@@ -49,6 +52,30 @@ def category_subtrees(categories: DataFrame) -> DataFrame:
     return ups.unionByName(selves).distinct()
 
 
+def category_names(
+    categories: DataFrame, texts: DataFrame, attributes: AttributeIds = DEFAULT_ATTRIBUTES, collation: str | None = DEFAULT_COLLATION
+) -> DataFrame:
+    """Each category's name, and the names from the top of the tree down to it.
+
+    A category without name stands in paths as its id. Below a cycle there is no top, and no path.
+    """
+    named = stg_categories(categories, texts, attributes, collation)
+    named = flag_exists(named, categories, "magento_parent_category_id", "entity_id", "has_parent")
+    labels = named.select(
+        F.col("magento_category_id").alias("ancestor_id"),
+        F.coalesce("category_name", F.col("magento_category_id").cast("string")).alias("label"),
+        (~F.col("has_parent")).alias("is_top"),
+    )
+    selves = named.select(F.col("magento_category_id").alias("category_id"), F.col("magento_category_id").alias("ancestor_id"), F.lit(0).alias("depth"))
+    steps = category_ancestry(categories).unionByName(selves).join(labels, "ancestor_id")
+    paths = steps.groupBy("category_id").agg(
+        F.sort_array(F.collect_list(F.struct("depth", "label")), asc=False).getField("label").alias("labels"), F.max("is_top").alias("complete")
+    )
+    paths = paths.select("category_id", F.when(F.col("complete"), F.array_join("labels", " > ")).alias("named_path"))
+    found = named.select(F.col("magento_category_id").alias("category_id"), "category_name")
+    return found.join(paths, "category_id", "left")
+
+
 def master_account_rollup(customers: DataFrame, links: DataFrame, orders: DataFrame) -> DataFrame:
     """Accounts, distinct orders and subtotal per master over its whole family."""
     ids = customers.select(F.col("entity_id").alias("master_customer_id")).distinct()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstar import jobs
-from shopstar.plans import sales
+from shopstar.plans import reports, sales
 from tests.builders import source
 from tests.support import data_dir
 
@@ -106,6 +106,67 @@ def test_product_abc_classes(spark):
     ], key=str)
 
 
+def test_sales_cube(spark):
+    schema = "magento_order_id long, magento_customer_id long, created_at timestamp_ntz, placed_by_account_type string, shipping_region string, subtotal decimal(12,2)"
+    staged = [
+        (1, 10, JAN, "Master", "North", D("5")), (1, 10, JAN, "Master", "North", D("5")), (1, 10, JAN, "Master", "South", D("5")),
+        (2, 10, FEB, "Master", None, None), (3, None, FEB, None, None, D("2")),
+    ]
+    found = rows(sales.sales_cube(spark.createDataFrame(staged, schema)))
+    by_region = [("North", 1, 1, D("5.00")), ("South", 1, 1, D("5.00")), (None, 2, 1, D("2.00"))]
+    by_type = [("Master", 2, 1, D("5.00")), (None, 1, 0, D("2.00"))]
+    both = [("Master", "North", 1, 1, D("5.00")), ("Master", "South", 1, 1, D("5.00")), ("Master", None, 1, 1, None), (None, None, 1, 0, D("2.00"))]
+    expected = []
+    for year in (None, 2024):  # all orders are of one year
+        by = year is not None
+        expected += [(by, False, False, year, None, None, 3, 1, D("7.00"))]
+        expected += [(by, False, True, year, None, *r) for r in by_region]
+        expected += [(by, True, False, year, r[0], None, *r[1:]) for r in by_type]
+        expected += [(by, True, True, year, *r) for r in both]
+    assert found == sorted(expected, key=str)
+    assert rows(sales.sales_cube(spark.createDataFrame([], schema))) == [(False, False, False, None, None, None, 0, 0, None)]
+
+
+def tree(spark):
+    """Categories 1 > 2 > 3 and 1 > 4, a cycle of 5 and 6 with 7 below it, and 8 above itself."""
+    parents = [(1, 0), (2, 1), (3, 2), (4, 1), (5, 6), (6, 5), (7, 5), (8, 8)]
+    return source(spark, "catalog_category_entity", [{"entity_id": c, "parent_id": p} for c, p in parents])
+
+
+def names(spark):
+    values = [(42, 1, "Shop"), (42, 2, "lamps"), (42, 2, "Lámps "), (42, 2, None), (43, 3, "other"), (42, 7, "Lost"), (42, 99, "unknown")]
+    return source(spark, "catalog_category_entity_varchar", [dict(zip(("attribute_id", "entity_id", "value"), v)) for v in values])
+
+
+def test_category_names(spark):
+    found = rows(reports.category_names(tree(spark), names(spark)))
+    lamps = next(r[1] for r in found if r[0] == 2)
+    assert lamps == "Lámps "
+    assert found == [
+        (1, "Shop", "Shop"), (2, lamps, f"Shop > {lamps}"), (3, None, f"Shop > {lamps} > 3"), (4, None, "Shop > 4"),
+        (5, None, None), (6, None, None), (7, "Lost", None), (8, None, None),
+    ]
+
+
+def test_category_sales_report(spark):
+    # Product 7 is in 3 and 4, both below 1; 8 only in a category that does not exist.
+    members = [(3, 7), (3, 7), (4, 7), (2, 9), (99, 8)]
+    members = source(spark, "catalog_category_product", [{"category_id": c, "product_id": p} for c, p in members])
+    items = lines(spark, (1, 1, 7, "2"), (2, 1, 9, "1"), (3, 2, 7, "1"), (4, 2, 8, "1"), (5, 3, None, "1"), (6, 1, 7, "5", None, 1), repeat=2)
+    orders = source(spark, "sales_order", [{"entity_id": 1, "created_at": dt.datetime(2023, 12, 31, 23, 59, 59, 600_000)}, {"entity_id": 2, "created_at": dt.datetime(2023, 5, 1)}])
+    found = sales.category_sales_report(
+        items, prices(spark, i1="1.0025", i2="1", i3=None, i4="3", i5="4", i6="9"), orders, members, reports.category_subtrees(tree(spark)),
+        reports.category_names(tree(spark), names(spark)),
+    )
+    shop, lamps = "Shop", "Shop > Lámps "
+    assert rows(found) == sorted([
+        (1, shop, 2024, 1, D("3.01")), (1, shop, 2023, 1, None), (2, lamps, 2024, 1, D("3.01")), (2, lamps, 2023, 1, None),
+        (3, f"{lamps} > 3", 2024, 1, D("2.01")), (3, f"{lamps} > 3", 2023, 1, None),
+        (4, "Shop > 4", 2024, 1, D("2.01")), (4, "Shop > 4", 2023, 1, None),
+        (None, None, 2023, 1, D("3.00")), (None, None, None, 1, D("4.00")),
+    ], key=str)
+
+
 def test_sums_agree_over_whole_tables(spark):
     folder = data_dir("odd")
     items = jobs.ex.read_source(spark, folder, "sales_order_item", ["item_id"]).distinct().count()
