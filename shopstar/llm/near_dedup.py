@@ -10,8 +10,8 @@ Parity bits of the full sets, which bound the difference of two sets from below,
 pairs while a list is read. The rest are screened by the similarity that the sketch of their union
 estimates, and confirmed on the full shingle sets.
 
-Long lists are not multiplied out. Each is compared with its best connected document first, which
-joins most copies of one text; afterwards only documents that are still apart from the largest
+Long lists are not multiplied out. Each is compared with the document in its middle first, which
+joins most copies of one text, as edited copies are closer to their original than to each other; afterwards only documents that are still apart from the largest
 component of their list are compared with the rest of it. This loses nothing, as comparisons within
 one component could not change the result.
 """
@@ -36,6 +36,8 @@ MISSED = 1e-6
 SLACK = 5
 #: 64-bit words of the parity bits that bound the difference of two sets.
 PARITY_WORDS = 4
+#: Members of a list that tell which document lies in its middle.
+DRAWN = 8
 #: Comparisons with one document that share a task, about.
 COMPARED_TOGETHER = 250
 
@@ -222,8 +224,12 @@ def near_duplicates(
         f"and ({differ}) * {100 + percent} <= {100 - percent} * (n + other_n)"
     )
 
-    weight = listed.groupBy("node").agg(F.sum("length").alias("weight"))
-    hubs = listed.select("key", "node").join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    # The document nearest to a few drawn members lies in the middle of the list's copies.
+    drawn = listed.groupBy("key").agg(
+        *[F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("order"), "bits")).alias(f"drawn_{i}") for i in range(DRAWN)]
+    )
+    away = " + ".join(f"bit_count(bits[{w}] ^ drawn_{i}.bits[{w}])" for i in range(DRAWN) for w in range(PARITY_WORDS))
+    hubs = listed.join(drawn, "key").selectExpr("key", f"struct({away} as away, node) as hub").groupBy("key").agg(F.min("hub").alias("hub"))
     hubs = hubs.selectExpr("key", "hub.node as other").join(
         classes.selectExpr("node as other", "n as other_n", "bits as other_bits"), "other"
     )
