@@ -467,7 +467,7 @@ def master_account_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_orders_by_account_type(spark: SparkSession, source: str) -> DataFrame:
     """Monthly distinct orders, invalid orders and subtotal by buyer account type."""
-    return reports.monthly_orders_by_account_type(fact_orders(spark, source))
+    return reports.monthly_orders_by_account_type(stg_orders(spark, source))
 
 
 def orders_by_shipping_region(spark: SparkSession, source: str) -> DataFrame:

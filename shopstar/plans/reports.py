@@ -88,17 +88,13 @@ def master_account_rollup(customers: DataFrame, links: DataFrame, orders: DataFr
         masters.select("master_customer_id", F.col("master_customer_id").alias("member"))
     )
 
-    accounts = family.groupBy("master_customer_id").agg(F.countDistinct("member").alias("accounts"))
-    placed = orders.select(F.col("customer_id").alias("member"), F.col("entity_id").alias("order_id"), "subtotal")
-    per_order = (
-        family.join(placed, "member")
-        .groupBy("master_customer_id", "order_id")
-        .agg(F.max("subtotal").alias("subtotal"))
-    )
-    totals = per_order.groupBy("master_customer_id").agg(
+    # Orders are summed per buyer first, so a buyer below many masters is one row to each of them.
+    placed = orders.groupBy(F.col("customer_id").alias("member")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("subtotal").alias("subtotal")
     )
-    out = accounts.join(totals, "master_customer_id", "left")
+    out = family.join(placed, "member", "left").groupBy("master_customer_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("orders").alias("orders"), F.sum("subtotal").alias("subtotal")
+    )
     return out.select(
         "master_customer_id",
         F.col("accounts").cast(T.LongType()).alias("accounts"),
@@ -263,10 +259,13 @@ def orders_by_shipping_region(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_orders_by_account_type(orders_fact: DataFrame) -> DataFrame:
-    """Distinct orders, invalid orders and subtotal per month and buyer account type."""
+def monthly_orders_by_account_type(placed: DataFrame) -> DataFrame:
+    """Distinct orders, invalid orders and subtotal per month and buyer account type.
+
+    ``placed`` is the staged orders or the order fact; both give the same result.
+    """
     month = F.trunc(F.to_date("created_at"), "month")
-    per_order = orders_fact.groupBy(
+    per_order = placed.groupBy(
         month.alias("order_month"), "placed_by_account_type", "magento_order_id"
     ).agg(
         F.max("subtotal").alias("subtotal"),
