@@ -250,10 +250,14 @@ def near_duplicates(
     pairs = apart.join(rest, "key").where(f"component <> other_component and {alike} and key = array_intersect(keys, other_keys)[0]")
     pairs = pairs.selectExpr("least(node, other) as a", "greatest(node, other) as b").distinct()
     more = _confirmed(_estimated(pairs, classes, percent), sets, percent)
-    labels = components(links.union(more))
+    # These links join components, not documents, so few are left to follow.
+    for end in ("a", "b"):
+        more = more.join(labels.selectExpr(f"node as {end}", f"component as of_{end}"), end, "left")
+    merged = components(more.selectExpr("coalesce(of_a, a) as a", "coalesce(of_b, b) as b")).selectExpr("node as own", "component as whole")
 
     joined = sketched.drop("sketch", "bits").join(classes.drop("sketch", "bits"), own, "left").join(labels, "node", "left")
-    return joined.selectExpr("id", "n as n_shingles", "coalesce(component, node, id) as component_id").selectExpr(
+    joined = joined.selectExpr("id", "n", "coalesce(component, node, id) as own").join(merged, "own", "left")
+    return joined.selectExpr("id", "n as n_shingles", "coalesce(whole, own) as component_id").selectExpr(
         f"id as `{id_col}`", "n_shingles", "component_id", "id <=> component_id as kept"
     )
 
