@@ -105,9 +105,10 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose union sketch leaves the threshold possible."""
+def _estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose union sketch leaves the threshold possible; a sketch is the beginning of a sorted set."""
     kind = pairs.schema["a"].dataType.simpleString()
+    sketches = sets.selectExpr("node", f"substring(shingles, 1, {8 * SKETCH}) as sketch", "length(shingles) div 8 as n")
     rows = pairs.join(sketches.selectExpr("node as a", "sketch as sketch_a", "n as n_a"), "a")
     rows = rows.join(sketches.selectExpr("node as b", "sketch as sketch_b", "n as n_b"), "b")
     rows = rows.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
@@ -116,7 +117,7 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
         for batch in batches:
             keep = []
             for one, two in zip(batch["sketch_a"], batch["sketch_b"]):
-                one, two = (np.asarray(x.values).view(np.uint64) for x in (one, two))
+                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
                 union = np.union1d(one, two)
                 # Beyond the end of a cut sketch nothing is known of its set.
                 ends = [x[-1] for x in (one, two) if len(x) == SKETCH]
@@ -235,7 +236,7 @@ def near_duplicates(
     )
     pairs = listed.join(hubs, "key")
     pairs = pairs.where(f"node <> other and {alike}").selectExpr("other as a", "node as b").distinct()
-    links = stored(_confirmed(_estimated(pairs, classes, percent), sets, percent))
+    links = stored(_confirmed(_estimated(pairs, sets, percent), sets, percent))
 
     labels = components(links)
     # Two documents may share many lists; only the first of these compares them.
@@ -249,7 +250,7 @@ def near_duplicates(
     rest = placed.selectExpr("key", "node as other", "n as other_n", "bits as other_bits", "keys as other_keys", "component as other_component")
     pairs = apart.join(rest, "key").where(f"component <> other_component and {alike} and key = array_intersect(keys, other_keys)[0]")
     pairs = pairs.selectExpr("least(node, other) as a", "greatest(node, other) as b").distinct()
-    more = _confirmed(_estimated(pairs, classes, percent), sets, percent)
+    more = _confirmed(_estimated(pairs, sets, percent), sets, percent)
     # These links join components, not documents, so few are left to follow.
     for end in ("a", "b"):
         more = more.join(labels.selectExpr(f"node as {end}", f"component as of_{end}"), end, "left")
