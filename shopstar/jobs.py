@@ -18,7 +18,7 @@ from shopstar.functions import columns as fx
 from shopstar.operators import joins, quality
 from shopstar.operators.keys import with_surrogate_key
 from shopstar.plans import extract as ex
-from shopstar.plans import customers, model, refresh, reports, sales, validation
+from shopstar.plans import customers, refresh, reports, sales, validation
 from shopstar.plans import staging as stg
 from shopstar.plans import star
 from shopstar.session import new_run_dir
@@ -389,8 +389,8 @@ def audit_missing_shipping(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _star_model(spark: SparkSession, source: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    staged = model.build_staging(spark, ex.extract_all(spark, source, optional=False))
-    return staged, model.build_star(staged)
+    """Staging and reporting tables, each built once and read back from a fresh folder."""
+    return refresh.build_and_store(spark, ex.extract_all(spark, source, optional=False), new_run_dir(spark, "model"))
 
 
 def fanout_report(spark: SparkSession, source: str) -> DataFrame:
@@ -667,9 +667,7 @@ def refresh_star(spark: SparkSession, source: str) -> DataFrame:
 
 def publish_star(spark: SparkSession, source: str) -> DataFrame:
     """The six reporting tables published together to a fresh sink."""
-    staged = model.build_staging(spark, ex.extract_all(spark, source, optional=False))
-    stars = model.build_star(staged)
-    return refresh.publish_star(stars, new_run_dir(spark, "sink"))
+    return refresh.publish_star(_star_model(spark, source)[1], new_run_dir(spark, "sink"))
 
 
 def refresh_all(spark: SparkSession, source: str) -> DataFrame:
@@ -683,6 +681,5 @@ def refresh_all(spark: SparkSession, source: str) -> DataFrame:
 def audit_star_tables(spark: SparkSession, source: str) -> DataFrame:
     """Census of the six reporting tables after publishing them to a fresh sink."""
     sink = new_run_dir(spark, "sink")
-    staged = model.build_staging(spark, ex.extract_all(spark, source, optional=False))
-    refresh.publish_star(model.build_star(staged), sink)
+    refresh.publish_star(_star_model(spark, source)[1], sink)
     return refresh.star_census(spark, sink)
