@@ -1,9 +1,10 @@
 """Exact search for the greatest inner products with ball trees.
 
-Candidates are dealt into shards, each stored with a ball tree over its vectors. A block of
-queries visits all shards in one task, one after another, and carries its current k-th best
-scores along. In a tree a ball bounds the inner product of everything inside it; balls are
-visited in order of that bound and left out once it lies below the k-th score.
+Candidates are dealt into shards, each stored with a ball tree over its vectors, and shards into
+lanes. A block of queries visits the shards of a lane in one task, one after another, and carries
+its current k-th best scores along; the best of all lanes are merged afterwards. In a tree a ball
+bounds the inner product of everything inside it; balls are visited in order of that bound and
+left out once it lies below the k-th score.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from shopstar.llm.tables import read_table, stored
 
 SHARD_ROWS = 8192
-QUERY_ROWS = 512
+QUERY_ROWS = 8192
+LANE_SHARDS = 8
 LEAF_ROWS = 128
 _NONE = -np.iinfo(np.int64).max
 
@@ -148,28 +150,33 @@ def top_inner_products(
     blocks = rows.where("asks").count() // QUERY_ROWS + 1
     trees = stored(_packed(rows.withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards}L)")), "shard", True))
     queries = _packed(rows.where("asks").withColumn("block", F.expr(f"pmod(xxhash64(id, 1), {blocks}L)")), "block", False)
-    visits = queries.selectExpr(
-        "block", "ids as query_ids", "vectors as queries", f"explode(sequence(0L, {shards - 1}L)) as shard"
-    ).join(trees, "shard")
+    lanes = (shards - 1) // LANE_SHARDS + 1
+    # Each task gets its block of queries first, then the trees of its lane.
+    asked = queries.selectExpr("block", f"explode(sequence(0L, {lanes - 1}L)) as lane", "-1L as shard", "ids", "vectors", "nodes")
+    held = trees.selectExpr(f"explode(sequence(0L, {blocks - 1}L)) as block", f"shard % {lanes}L as lane", "shard", "ids", "vectors", "nodes")
+    visits = asked.union(held).repartitionById(blocks * lanes, F.expr(f"cast(block * {lanes} + lane as int)"))
+    visits = visits.sortWithinPartitions("block", "lane", "shard")
 
     def search(batches):
-        block, found = None, None
+        task, found = None, None
         for batch in batches:
             for row in batch.to_pylist():
-                if row["block"] != block:
+                ids = np.frombuffer(row["ids"], "<i8")
+                vectors = np.frombuffer(row["vectors"], "<i8").reshape(len(ids), -1)
+                if row["shard"] < 0:
                     if found:
                         yield pa.RecordBatch.from_pydict(found.rows())
-                    ids = np.frombuffer(row["query_ids"], "<i8")
-                    asked = np.frombuffer(row["queries"], "<i8").reshape(len(ids), -1)
-                    block, found = row["block"], _Search(ids, asked, k)
-                ids = np.frombuffer(row["ids"], "<i8")
-                held = np.frombuffer(row["vectors"], "<i8").reshape(len(ids), -1)
-                found.visit(ids, held, np.frombuffer(row["nodes"], "<i4").reshape(-1, 4).tolist())
+                    task, found = (row["block"], row["lane"]), _Search(ids, vectors, k)
+                elif task == (row["block"], row["lane"]):  # a block may hold no query
+                    found.visit(ids, vectors, np.frombuffer(row["nodes"], "<i4").reshape(-1, 4).tolist())
         if found:
             yield pa.RecordBatch.from_pydict(found.rows())
 
-    visits = visits.repartition(blocks, "block").sortWithinPartitions("block", "shard")
-    return visits.mapInArrow(search, "query_id long, rank int, vec_id long, score long")
+    best = visits.mapInArrow(search, "query_id long, rank int, vec_id long, score long")
+    if lanes == 1:
+        return best
+    merged = best.withColumn("rank", F.expr("row_number() over (partition by query_id order by score desc, vec_id)"))
+    return merged.where(F.col("rank") <= k)
 
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:

@@ -189,6 +189,20 @@ def test_search_takes_large_values_and_uneven_lengths(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 1, 6_000_000_005), (0, 2, 3, 3_000_000_001), (0, 3, 2, -3_000_000_000)]
 
 
+def test_search_sends_queries_and_trees_to_their_tasks_without_a_join(spark, monkeypatch):
+    for name, rows in {"SHARD_ROWS": 40, "QUERY_ROWS": 5, "LANE_SHARDS": 2}.items():
+        monkeypatch.setattr(vector_search, name, rows)
+    vectors = np.random.default_rng(3).integers(-9, 9, (300, 4))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(table, F.expr("vec_id % 20 = 0"), k=3)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    expected = set()
+    for q in range(0, 300, 20):
+        best = sorted((-int(vectors[q] @ vectors[i]), i) for i in range(300) if i != q)[:3]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_lexicon_tolerates_one_edit():
     lexicon = toxicity.Lexicon(("loser", "idiot", "lowei*"))
     words = ["loser", "losr", "l0ser", "idioot", "loweiung", "closet", "lose", "table"]
