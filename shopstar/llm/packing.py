@@ -15,13 +15,16 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm.bpe import byte_symbols
-from shopstar.llm.tables import map_batches, read_table, stored, tokenizer_file
+from shopstar.llm.tables import map_batches, read_table, tokenizer_file
 from shopstar.llm.words import small_batches, text_bytes
+from shopstar.session import new_run_dir
+from shopstar.sources.sinks import materialize
 
 #: How byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,25 +85,33 @@ def _encoder(source: str) -> Encoder:
 def cut_documents(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Tokenise every text, add ``end_id`` and cut it every ``length`` ids.
 
-    One row per document: ``id``, ``doc_tokens`` and ``checks`` (the CRC-32 of each piece's ids).
+    One row per piece: ``id``, ``start``, ``length``, ``ids``, ``ids_crc32`` and ``doc_tokens``.
     """
     with open(vocabulary, encoding="utf-8") as file:
         source = docs.sparkSession.sparkContext.broadcast(file.read())
-    end, step = np.array([end_id], "<u4").tobytes(), 4 * length
+    end = np.array([end_id], "<u4").tobytes()
 
     def convert(batches):
         encoder = _encoder(source.value)
+        kept = "<u2" if max(encoder.encoding.max_token_value, end_id) < 1 << 16 else "<u4"
+        width = np.dtype(kept).itemsize
         for batch in batches:
             for part in small_batches([batch]):
-                ids = [encoder.encode(x) + end for x in text_bytes(part["text"])]
+                texts = [encoder.encode(x) + end for x in text_bytes(part["text"])]
+                cuts = [(i, at, len(x) // 4) for i, x in enumerate(texts) for at in range(0, len(x) // 4, length)]
+                short = [np.frombuffer(x, "<u4").astype(kept).tobytes() for x in texts]
                 yield {
-                    "id": part["id"],
-                    "doc_tokens": [len(x) // 4 for x in ids],
-                    "checks": [[zlib.crc32(x[i : i + step]) for i in range(0, len(x), step)] for x in ids],
+                    "id": part["id"].take(pa.array([i for i, _, _ in cuts])),
+                    "start": [at for _, at, _ in cuts],
+                    "length": [min(length, n - at) for _, at, n in cuts],
+                    "ids": [short[i][width * at : width * (at + length)] for i, at, _ in cuts],
+                    "ids_crc32": [zlib.crc32(texts[i][4 * at : 4 * (at + length)]) for i, at, _ in cuts],
+                    "doc_tokens": [n for _, _, n in cuts],
                 }
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return map_batches(rows, f"id {rows.schema['id'].dataType.simpleString()}, doc_tokens long, checks array<long>", convert)
+    columns = "start long, length long, ids binary, ids_crc32 long, doc_tokens long"
+    return map_batches(rows, f"id {rows.schema['id'].dataType.simpleString()}, {columns}", convert)
 
 
 def _best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -198,17 +209,17 @@ def pack(
     empty and have the end id alone. ``length`` must be a multiple of 8. Returns one row per
     piece: ``id_col``, ``start`` (ids of the document before it), ``length``, ``ids_crc32``
     (CRC-32 of the ids as little-endian unsigned 32-bit integers), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` in the sequence, without gaps from 0. Repeated rows are packed
+    ``sequence_id``, ``offset`` in the sequence, without gaps from 0, and ``ids``,
+    the ids themselves as little-endian unsigned integers of 2 bytes (4 if the vocabulary has
+    more than 65,536 ids). Repeated rows are packed
     like any other; an empty table gives no rows. Other columns are not read.
     """
     if length % GRAIN:
         raise ValueError(f"length must be a multiple of {GRAIN}")
-    cut = stored(cut_documents(docs, vocabulary, length, end_id, id_col, text_col))
-    pieces = cut.select("id", "doc_tokens", F.posexplode("checks").alias("piece", "ids_crc32")).selectExpr(
-        "id", "doc_tokens", "ids_crc32", f"piece * {length}L as start",
-        f"least({length}L, doc_tokens - piece * {length}L) as length",
-        f"cast(ceil(least({length}L, doc_tokens - piece * {length}L) / {GRAIN}) as int) as size",
-    )
+    cut = cut_documents(docs, vocabulary, length, end_id, id_col, text_col).withColumn("piece", F.monotonically_increasing_id())
+    # Stored by column, so that planning reads no ids.
+    cut = materialize(cut, new_run_dir(docs.sparkSession, "packing"), "pieces")
+    pieces = cut.drop("ids").withColumn("size", F.expr(f"cast(ceil(length / {GRAIN}) as int)"))
     demand = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
     plan = docs.sparkSession.createDataFrame(
         _plan_rows(cutting_plan(demand, length // GRAIN)),
@@ -225,12 +236,13 @@ def pack(
     )
     # The plan has at most a row for each size and pattern, whatever the number of documents.
     placed = ranked.join(F.broadcast(plan), "size").where("rank >= from_rank and rank < to_rank")
-    return placed.selectExpr(
-        "*", "first_sequence + (rank - from_rank) div pieces as sequence_id"
-    ).selectExpr(
-        f"id as `{id_col}`", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
+    placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - from_rank) div pieces")).selectExpr(
+        "piece", "sequence_id",
         "sum(length) over (partition by sequence_id order by size desc, rank rows unbounded preceding) - length as offset",
     )
+    return cut.join(placed, "piece").selectExpr(
+        f"id as `{id_col}`", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def packed_documents(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -127,6 +128,18 @@ def test_packing_covers_every_token_once(docs):
         assert at <= 64
 
 
+def test_packed_sequences_hold_the_ids_of_the_texts(docs):
+    path = tokenizer_file("byte_bpe_50k.json")
+    known = Tokenizer.from_file(path)
+    held = defaultdict(list)
+    for row in packing.pack(docs, path, length=64).orderBy("doc_id", "start").collect():
+        ids = np.frombuffer(row["ids"], "<u2")
+        assert row["start"] == len(held[row["doc_id"]]) and row["length"] == len(ids)
+        assert row["ids_crc32"] == zlib.crc32(ids.astype("<u4").tobytes())
+        held[row["doc_id"]] += ids.tolist()
+    assert held == {i: [*known.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
+
+
 def test_cutting_plan_meets_the_demand():
     demand = {size: 7 * size % 11 + 1 for size in range(1, 33)}
     met = defaultdict(int)
