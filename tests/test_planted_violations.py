@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from shopstar.contracts import RAW_TABLES
 from shopstar.plans import validation
 from tests.builders import T0, source
 
@@ -42,3 +43,15 @@ def test_checks_find_planted_violations(spark):
     assert ("sales_order", "domain", "subtotal", 1) in rows
     assert ("sales_order", "foreign_key", "customer_id", 1) in rows
     assert ("sales_order_address", "domain", "country_id", 1) in rows
+
+
+def test_repeated_keys_are_listed_without_shuffling_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr(validation, "LISTED_AT_ONCE", 2)
+    contract = RAW_TABLES["customer_group"]
+    ids = [1, 1, 1, 1, 1, 2, 3, 3, None, None]
+    schema = contract.source_schema()
+    rows = spark.createDataFrame([tuple(i if f.name == contract.key else None for f in schema) for i in ids], schema)
+    found = validation.row_violations(rows, contract)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    listed = [r["row_id"] for r in found.where("rule = 'primary_key'").collect()]
+    assert sorted(listed, key=lambda i: i or 0) == [None, None, 1, 1, 1, 1, 1, 3, 3]
