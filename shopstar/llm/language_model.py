@@ -33,6 +33,8 @@ SEED_TEXTS = 1_000
 SEGMENT = 512
 #: Tokens of texts that advance through the recursion side by side, about.
 GROUP_TOKENS = 400_000
+#: Tokens whose expected counts one task sums, about; every task sends a whole table of them.
+TASK_TOKENS = 8_000_000
 #: The token after the last word of a text.
 END = np.uint64(0x5EED_0F_E2D)
 #: Four-byte codes that the spelling model is fitted on, the most frequent ones.
@@ -164,19 +166,36 @@ def _steps(lengths: np.ndarray):
         at += size
 
 
+def _by_step(model: Model, symbols: np.ndarray, first: np.ndarray, active: np.ndarray):
+    """Symbols of a group of texts, all first ones before all second ones, and so on.
+
+    Returns where each step begins, each symbol's text, the symbols, and a column of emissions for each.
+    """
+    begins = np.cumsum(active) - active
+    text = np.arange(active.sum()) - np.repeat(begins, active)
+    found = symbols[first[text] + np.repeat(np.arange(len(active)), active)]
+    return begins, text, found, np.ascontiguousarray(model.emits[found].T)
+
+
+def _states(model: Model, begins: np.ndarray, active: np.ndarray, seen: np.ndarray, states: np.ndarray | None = None) -> np.ndarray:
+    """Scale of every symbol in the forward recursion; ``states`` takes the scaled states themselves."""
+    scales, state = np.empty(seen.shape[1]), model.start[:, None]
+    for step, (at, n) in enumerate(zip(begins.tolist(), active.tolist())):
+        if step:
+            state = np.einsum("kj,kn->jn", model.moves, state[:, :n])
+        state = state * seen[:, at : at + n]
+        state /= np.add.reduce(state, axis=0, out=scales[at : at + n])
+        if states is not None:
+            states[:, at : at + n] = state
+    return scales
+
+
 def forward(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Log10 likelihood of every text's symbols by the scaled forward recursion."""
-    begins, out = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
+    firsts, out = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
     for group, active in _steps(lengths):
-        first, state = begins[group], None
-        logs = np.zeros(len(group))
-        for step, n in enumerate(active):
-            state = np.broadcast_to(model.start, (n, STATES)) if state is None else np.einsum("nk,kj->nj", state[:n], model.moves)
-            state = state * model.emits[symbols[first[:n] + step]]
-            scale = state.sum(axis=1)
-            state /= scale[:, None]
-            logs[:n] += np.log10(scale)
-        out[group] = logs
+        begins, text, _, seen = _by_step(model, symbols, firsts[group], active)
+        out[group] = np.bincount(text, np.log10(_states(model, begins, active, seen)), len(group))
     return out
 
 
@@ -184,37 +203,29 @@ def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> t
     """Expected starts, moves and emissions (forward-backward) of texts cut into segments, and their log10 likelihood."""
     fit = 0.0
     starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emits)
-    begins = np.cumsum(lengths) - lengths
+    firsts = np.cumsum(lengths) - lengths
     pieces = -(-lengths // SEGMENT)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begins = np.repeat(begins, pieces) + nth * SEGMENT
+    firsts = np.repeat(firsts, pieces) + nth * SEGMENT
     lengths = np.minimum(np.repeat(lengths, pieces) - nth * SEGMENT, SEGMENT)
     for group, active in _steps(lengths):
-        first, before, scales = begins[group], [], []
-        for step, n in enumerate(active):
-            state = np.broadcast_to(model.start, (n, STATES)) if not step else np.einsum("nk,kj->nj", before[-1][:n], model.moves)
-            state = state * model.emits[symbols[first[:n] + step]]
-            scales.append(state.sum(axis=1)[:, None])
-            before.append(state / scales[-1])
-        fit += float(np.log10(np.concatenate(scales)).sum())
-        after = np.ones((len(group), STATES))
-        held, weights = [], []
+        begins, _, found, seen = _by_step(model, symbols, firsts[group], active)
+        weights = np.empty_like(seen)  # the states before each symbol's future is known, then after
+        scales = _states(model, begins, active, seen, weights)
+        fit += float(np.log10(scales).sum())
+        seen /= scales
+        after = np.ones((STATES, len(group)))
         for step in range(len(active) - 1, -1, -1):
-            n = active[step]
-            weight = before[step] * after[:n]
-            at = symbols[first[:n] + step]
-            held.append(at)
-            weights.append(weight)
+            at, n = begins[step], active[step]
+            weights[:, at : at + n] *= after[:, :n]
             if step:
-                ahead = model.emits[at] * after[:n] / scales[step]
-                moves += np.einsum("nk,nj->kj", before[step - 1][:n], ahead) * model.moves
-                after[:n] = np.einsum("nj,kj->nk", ahead, model.moves)
-            else:
-                starts += weight.sum(axis=0)
-        held, weights = np.concatenate(held), np.concatenate(weights)
+                ahead = seen[:, at : at + n] * after[:, :n]
+                moves += np.einsum("kn,jn->kj", weights[:, begins[step - 1] : begins[step - 1] + n], ahead)
+                after[:, :n] = np.einsum("kj,jn->kn", model.moves, ahead)
+        starts += weights[:, : len(group)].sum(axis=1)
         for state in range(STATES):
-            emits[:, state] += np.bincount(held, weights[:, state], len(emits))
-    return starts, moves, emits, fit
+            emits[:, state] += np.bincount(found, weights[state], len(emits))
+    return starts, moves * model.moves, emits, fit
 
 
 def _shaped(base: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -301,7 +312,19 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
         starts, moves, emits = table[0] + 1, table[1 : 1 + STATES] + 0.1, table[1 + STATES : -1] + 100 * base[:, None]
         return replace(model, start=starts / starts.sum(), moves=moves / moves.sum(axis=1, keepdims=True), emits=emits / emits.sum(axis=0))
 
+    given = model
+
+    def coded(batches):
+        for batch in batches:
+            for part in small_batches([batch]):
+                symbols, lengths = _symbols(given, [part])
+                ends = pa.array(np.append(0, np.cumsum(lengths)) * symbols.itemsize, pa.int32())
+                yield {"symbols": pa.Array.from_buffers(pa.binary(), len(lengths), [None, ends.buffers()[1], pa.py_buffer(symbols)]), "aside": part["aside"]}
+
+    # Every round needs the same symbols, so texts are split into words only once for all of them.
     rows = texts.select("text", F.expr(f"pmod(xxhash64(text), {SET_ASIDE}) = 0").alias("aside"))
+    rows = stored(map_batches(rows, "symbols binary, aside boolean", coded))
+    rows = rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, -(-total // TASK_TOKENS)))
     # ``whole`` has learned from all texts what ``model`` has learned without those set aside.
     before = whole = model
     best = -np.inf
@@ -309,15 +332,12 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
         shared = spark.sparkContext.broadcast(model)
 
         def expect(batches, shared=shared):
-            model, flags = shared.value, [np.zeros(0, bool)]
-
-            def flagged():
-                for batch in batches:
-                    flags.append(batch["aside"].to_numpy(zero_copy_only=False))
-                    yield batch
-
-            symbols, lengths = _symbols(model, flagged())
-            aside = np.concatenate(flags)
+            model, held = shared.value, [(b"", np.zeros(0, np.int64), np.zeros(0, bool))]
+            for batch in batches:
+                texts = batch["symbols"].to_pylist()
+                held.append((b"".join(texts), np.array([len(x) // 2 for x in texts], np.int64), batch["aside"].to_numpy(zero_copy_only=False)))
+            codes, lengths, aside = zip(*held)
+            symbols, lengths, aside = np.frombuffer(b"".join(codes), np.uint16), np.concatenate(lengths), np.concatenate(aside)
             for kind in np.unique(aside):
                 own = aside == kind
                 starts, moves, emits, fit = expected_counts(model, symbols[np.repeat(own, lengths)], lengths[own])

@@ -267,6 +267,17 @@ def test_likelihoods_use_the_counts_of_all_words(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1], rel=1e-6)
 
 
+def test_training_rounds_do_not_split_texts_again(spark, monkeypatch):
+    inputs, map_batches = [], language_model.map_batches
+    monkeypatch.setattr(language_model, "map_batches", lambda df, *rest: inputs.append(df.columns) or map_batches(df, *rest))
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{n}" for n in rng.zipf(1.3, 60) % 90)) for i in range(200)] + [(200, None), (201, "")]
+    language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True))
+    rounds = [columns for columns in inputs if "symbols" in columns]
+    assert len(rounds) > 1
+    assert len(inputs) - len(rounds) == 4  # counts, first shape, symbols and scores
+
+
 def test_copies_do_not_fill_the_seed_texts(spark):
     rows = [("copy",)] * 500 + [(f"text {i}",) for i in range(20)]
     found = [r["text"] for r in language_model.seed_texts(spark.createDataFrame(rows, "text string"), 15).collect()]
