@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar.contracts import RAW_TABLES
+from shopstar.operators.joins import id_set, where_in
 from shopstar.plans.extract import conform
 from shopstar.plans.refresh import MARK_TABLE, raw_layer, read_raw_table
 from shopstar.sources import sinks
@@ -50,24 +51,14 @@ def merge_orders(
     changed = read_source(spark, source, "sales_order")
     if since is not None:
         changed = changed.where(F.col("updated_at") >= F.lit(since.isoformat(sep=" ")).cast(T.TimestampNTZType()))
-    changed_ids = changed.select(F.col("entity_id").alias("__id"))
-    kept_ids = (
-        previous["sales_order"]
-        .select(F.col("entity_id").alias("__id"))
-        .join(changed_ids, "__id", "left_anti")
-        .distinct()
-    )
-    merged = {
-        "sales_order": previous["sales_order"]
-        .join(changed_ids, F.col("entity_id") == F.col("__id"), "left_anti")
-        .unionByName(conform(changed, RAW_TABLES["sales_order"]))
-    }
+    changed_ids = id_set(changed, "entity_id")
+    kept = where_in(previous["sales_order"], "entity_id", changed_ids, inside=False)
+    kept_ids = id_set(kept, "entity_id")
+    merged = {"sales_order": kept.unionByName(conform(changed, RAW_TABLES["sales_order"]))}
     for table in ORDER_TABLES[1:]:
         key = _order_key(table)
-        old = previous[table].join(kept_ids, F.col(key) == F.col("__id"), "left_semi")
-        fresh = conform(read_source(spark, source, table), RAW_TABLES[table])
-        fresh = fresh.join(kept_ids, F.col(key) == F.col("__id"), "left_anti")
-        merged[table] = old.unionByName(fresh)
+        fresh = where_in(read_source(spark, source, table), key, kept_ids, inside=False)
+        merged[table] = where_in(previous[table], key, kept_ids).unionByName(conform(fresh, RAW_TABLES[table]))
     return merged
 
 

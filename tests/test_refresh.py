@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstar.contracts import RAW_TABLES
+from shopstar.operators import joins
 from shopstar.plans import incremental, model, refresh
 from shopstar.plans.extract import conform
 from shopstar.sources import sinks
@@ -166,6 +167,30 @@ def test_incremental_refresh_equals_a_full_extract(spark, folder):
     assert incremental.stored_mark(spark, raw) == T0 + dt.timedelta(days=900)
 
 
+@pytest.mark.parametrize("most", [0, joins.SENT_WHOLE])
+def test_id_sets_split_rows_by_membership(spark, monkeypatch, most):
+    monkeypatch.setattr(joins, "SENT_WHOLE", most)
+    keys = [None, None, -65, -64, -1, 0, 1, 63, 64, 64, 65, 2**62, -(2**63)]
+    rows = spark.createDataFrame([(n, k) for n, k in enumerate(keys)], "n int, k long")
+    ids = joins.id_set(spark.createDataFrame([(k,) for k in (None, -64, -1, 63, 63, 64, 2**62)], "k long"), "k")
+    assert sorted(r["n"] for r in joins.where_in(rows, "k", ids).collect()) == [3, 4, 7, 8, 9, 11]
+    assert sorted(r["n"] for r in joins.where_in(rows, "k", ids, inside=False).collect()) == [0, 1, 2, 5, 6, 10, 12]
+
+
+def test_incremental_merge_leaves_rows_where_they_are(spark, folder):
+    tables = small_source(spark)
+    write_source(spark, f"{folder}/source", tables)
+    previous = {name: conform(tables[name], RAW_TABLES[name]) for name in incremental.ORDER_TABLES}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables of any size
+    try:
+        merged = incremental.merge_orders(spark, f"{folder}/source", previous, T0 + dt.timedelta(days=500))
+        for df in merged.values():
+            assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_order_stream_restarts_without_loss_or_duplicates(spark, folder):
     tables = small_source(spark)
     raw = {n: conform(df, RAW_TABLES[n]) for n, df in tables.items()}
