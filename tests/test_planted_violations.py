@@ -3,6 +3,8 @@
 from decimal import Decimal
 
 from shopstar.contracts import RAW_TABLES
+from shopstar.operators import quality
+from shopstar.operators.joins import crowded_ids
 from shopstar.plans import validation
 from tests.builders import T0, source
 
@@ -55,3 +57,13 @@ def test_repeated_keys_are_listed_without_shuffling_whole_rows(spark, monkeypatc
     assert "Join" not in found._jdf.queryExecution().toString()
     listed = [r["row_id"] for r in found.where("rule = 'primary_key'").collect()]
     assert sorted(listed, key=lambda i: i or 0) == [None, None, 1, 1, 1, 1, 1, 3, 3]
+
+
+def test_key_checks_keep_no_counter_for_every_key(spark):
+    ids = spark.range(-500, 5_000).union(spark.createDataFrame([(70,), (4_999,), (-1,), (None,), (None,)], "id long"))
+    sets = crowded_ids(ids, "id")
+    assert sets.count() == 3  # groups of neighbouring ids in which one repeats
+    found = {r["key_value"]: r["rows"] for r in quality.duplicate_keys(ids, "id").collect()}
+    assert found == {70: 2, 4_999: 2, -1: 2, None: 2}
+    missing = quality.orphans(ids, "id", spark.range(-400, 5_000), "id")
+    assert sorted(r["value"] for r in missing.collect()) == list(range(-500, -400))
