@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.operators.joins import lookup, substitute_key, with_parent_key
+from shopstar.operators.joins import lookup, lookup_packed, packed_values, substitute_key, with_parent_key
 from shopstar.operators.keys import with_surrogate_key
 
 
@@ -81,9 +81,8 @@ def fact_orders(staged_orders: DataFrame, customers: DataFrame) -> DataFrame:
 def fact_order_items(staged_items: DataFrame, products: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Order lines with ``product_key`` and the order id of the matched staged order.
 
-    The staged orders are reduced to one row per order with its row count
-    before the join, and each line is repeated that many times afterwards,
-    which gives the rows of a plain join without a many-to-many join.
+    A line is repeated for each row of its staged order, as in a plain join. The order ids are
+    packed first, so the lines are shuffled for their products only.
     """
     keyed = lookup(
         staged_items,
@@ -92,21 +91,24 @@ def fact_order_items(staged_items: DataFrame, products: DataFrame, staged_orders
         "magento_product_id",
         ["product_key"],
     )
-    per_order = staged_orders.groupBy(F.col("magento_order_id").alias("__order")).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    joined = lookup(keyed, per_order, "magento_order_id", "__order", ["__order", "__copies"])
-    return joined.select(
+    return with_staged_order(keyed, staged_order_ids(staged_orders))
+
+
+def staged_order_ids(staged_orders: DataFrame) -> DataFrame:
+    """The ids of the staged orders and how many rows hold each, for ``with_staged_order``."""
+    return packed_values(staged_orders.withColumn("__staged", F.lit(True)), "magento_order_id", "__staged")
+
+
+def with_staged_order(keyed: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """fact_order_items rows of lines that have their ``product_key``; no order id without a staged order."""
+    return lookup_packed(keyed, "magento_order_id", order_ids, "__staged").select(
         "magento_order_item_id",
-        F.col("__order").alias("magento_order_id"),
+        F.when(F.col("__staged"), F.col("magento_order_id")).alias("magento_order_id"),
         "product_key",
         "qty_ordered",
         "base_cost",
         "has_cost_data",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce(F.col("__copies"), F.lit(1).cast("long")))).alias(
-            "__copy"
-        ),
-    ).drop("__copy")
+    )
 
 
 def bridge_product_category(memberships: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

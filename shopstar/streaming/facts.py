@@ -4,7 +4,7 @@ New order headers (or order lines) are read with Structured Streaming as a
 file stream of the source table.  Each micro-batch is converted to the raw
 types and joined to static lookup tables: the shipping rows and the buyer's
 staged-and-dimension rows for orders, the product dimension and the staged
-orders' row counts for lines.  These lookups are built once and stored
+orders' ids for lines.  These lookups are built once and stored
 before the stream starts, so a micro-batch never recomputes a dimension.
 
 No operator keeps state, so rows are never dropped for being late: a
@@ -23,6 +23,7 @@ from shopstar.contracts import DEFAULT_COLLATION, RAW_TABLES
 from shopstar.operators.joins import lookup
 from shopstar.plans.extract import conform
 from shopstar.plans.staging import STG_ORDER_COLUMNS, financials_check, shipping_rows, stg_order_items
+from shopstar.plans.star import staged_order_ids, with_staged_order
 from shopstar.sources import sinks
 
 
@@ -71,29 +72,16 @@ def order_facts(orders: DataFrame, buyers: DataFrame, shipping: DataFrame) -> Da
 
 
 def line_lookups(products: DataFrame, staged_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Static sides of the line stream: product keys and staged-order row counts."""
+    """Static sides of the line stream: product keys and the packed ids of the staged orders."""
     keys = products.select(F.col("magento_product_id").alias("__product"), "product_key")
-    per_order = staged_orders.groupBy(F.col("magento_order_id").alias("__order")).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    return keys, per_order
+    return keys, staged_order_ids(staged_orders)
 
 
-def line_facts(lines: DataFrame, product_keys: DataFrame, order_counts: DataFrame) -> DataFrame:
+def line_facts(lines: DataFrame, product_keys: DataFrame, order_ids: DataFrame) -> DataFrame:
     """fact_order_items rows of a batch or stream of source order lines."""
     staged = stg_order_items(conform(lines, RAW_TABLES["sales_order_item"]))
     keyed = lookup(staged, product_keys, "magento_product_id", "__product", ["product_key"])
-    joined = keyed.join(order_counts, keyed["magento_order_id"] == order_counts["__order"], "left")
-    repeat = F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce(F.col("__copies"), F.lit(1).cast("long"))))
-    return joined.select(
-        "magento_order_item_id",
-        F.col("__order").alias("magento_order_id"),
-        "product_key",
-        "qty_ordered",
-        "base_cost",
-        "has_cost_data",
-        repeat.alias("__copy"),
-    ).drop("__copy")
+    return with_staged_order(keyed, order_ids)
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -145,9 +133,8 @@ def run_line_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Store the line lookups, then start the line-fact stream."""
-    keys, counts = line_lookups(products, staged_orders)
+    """Store the line lookups, then start the line-fact stream; packed ids are stored as they are built."""
+    keys, order_ids = line_lookups(products, staged_orders)
     keys = sinks.materialize(keys, lookups_folder, "line_products")
-    counts = sinks.materialize(counts, lookups_folder, "line_order_counts")
     stream = read_stream(spark, stream_folder, "sales_order_item", files_per_batch)
-    return append_to(line_facts(stream, keys, counts), sink, checkpoint)
+    return append_to(line_facts(stream, keys, order_ids), sink, checkpoint)
