@@ -173,3 +173,11 @@ def test_sums_agree_over_whole_tables(spark):
     assert jobs.revenue_by_product_month(spark, folder).agg(F.sum("lines")).first()[0] == items
     buyers = jobs.ex.read_source(spark, folder, "sales_order", ["customer_id"]).where("customer_id is not null").distinct().count()
     assert jobs.customer_cohorts(spark, folder).where("months_later = 0 and share = 1").agg(F.sum("cohort_size")).first()[0] == buyers
+
+
+def test_tasks_group_a_limited_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_IN_TASK", 10)
+    items = spark.range(1_000).selectExpr("id as item_id", "id as order_id")
+    once = sales.lines_once(items.union(items), "order_id")
+    assert once.rdd.getNumPartitions() == 200
+    assert once.count() == 1_000
